@@ -26,4 +26,4 @@ def utc_day(ts: Column) -> Column:
 
 def arrival_day(file_path: Column) -> Column:
     """The ``yyyy-MM-dd`` directory of a landing path, as a date."""
-    return F.try_to_date(F.regexp_extract(file_path, r"(?:^|/)([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.regexp_extract(file_path, r"(?:^|/)([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1), "yyyy-MM-dd")

@@ -38,7 +38,7 @@ def build_daily_revenue_gold(spark: SparkSession, orders: DataFrame, products: D
     tables.create_table(
         daily.repartition("order_date"), table, partition_by=["order_date"], options={"partitionOverwriteMode": "dynamic"}
     )
-    return spark.table(table)
+    return spark.table(table).select(*daily.columns)
 
 
 def refresh_daily_revenue(spark: SparkSession, table: str, orders: DataFrame, products: DataFrame, new_lines: DataFrame) -> DataFrame:
@@ -53,4 +53,4 @@ def refresh_daily_revenue(spark: SparkSession, table: str, orders: DataFrame, pr
         daily.select(*cols).repartition("order_date").write.insertInto(table, overwrite=True)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    return spark.table(table)
+    return spark.table(table).select(*daily.columns)

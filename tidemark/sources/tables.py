@@ -132,13 +132,14 @@ def overwrite_partition(spark: SparkSession, df: DataFrame, table: str, column:
     view = f"__tm_batch_{uuid.uuid4().hex[:10]}"
     aligned.select(*data_cols).observe(obs, F.count(F.lit(1)).alias("rows")).createOrReplaceTempView(view)
     escaped = value.replace("\\", "\\\\").replace("'", "\\'")
+    session = aligned.sparkSession  # inside foreachBatch the batch frame has its own session and views
     try:
-        spark.sql(
+        session.sql(
             f"INSERT OVERWRITE TABLE {table} PARTITION (`{column}` = '{escaped}') "
             f"SELECT {', '.join(f'`{c}`' for c in data_cols)} FROM {view}"
         )
     finally:
-        spark.catalog.dropTempView(view)
+        session.catalog.dropTempView(view)
     return int(obs.get["rows"])
 
 

@@ -20,7 +20,12 @@ RECOMMENDED_CONF: dict[str, str] = {
 
 def build_session(master: str = "local[*]", app_name: str = "tidemark", **conf: str) -> SparkSession:
     """A session with the recommended settings; extra ``conf`` entries override them."""
-    builder = SparkSession.builder.master(master).appName(app_name).config("spark.ui.enabled", "false")
+    builder = (
+        SparkSession.builder.master(master)
+        .appName(app_name)
+        .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+    )
     for k, v in {**RECOMMENDED_CONF, **conf}.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()

@@ -73,6 +73,8 @@ def stream_to_silver(
 
     def handle(batch: DataFrame, batch_no: int) -> None:
         session = batch.sparkSession
+        if tables.table_exists(session, silver_table):
+            session.catalog.refreshTable(silver_table)
         started = clock()
         cached = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -93,6 +95,8 @@ def stream_to_silver(
             cached.unpersist()
 
     run_available_now(files, checkpoint, handle)
+    if tables.table_exists(spark, silver_table):
+        spark.catalog.refreshTable(silver_table)
     return merged["rows"]
 
 
@@ -132,6 +136,7 @@ def first_seen(
         tables.overwrite_partition(session, out, out_table, STREAM_BATCH, str(batch_no))
 
     run_available_now(files, checkpoint, handle)
+    spark.catalog.refreshTable(out_table)
     return spark.table(out_table)
 
 
@@ -169,6 +174,7 @@ def monitor_quality(
         .start()
     )
     query.awaitTermination()
+    spark.catalog.refreshTable(out_table)
     return monitor_report(spark.table(out_table), rules)
 
 

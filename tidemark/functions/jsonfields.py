@@ -33,31 +33,6 @@ def _kind_sql(var: str) -> str:
     )
 
 
-def _value_sql(var: str, sql_type: str) -> str:
-    """SQL giving the typed value of VARIANT ``var`` when it fits ``sql_type``, else NULL."""
-    t = sql_type.lower()
-    s = f"schema_of_variant({var})"
-    if t == "string":
-        return (
-            f"CASE WHEN {s} = 'STRING' THEN variant_get({var}, '$', 'string') "
-            f"WHEN {s} = 'BIGINT' OR {s} = 'DOUBLE' OR {s} LIKE 'DECIMAL%' THEN to_json({var}) END"
-        )
-    if t in _INTEGRAL:
-        return f"CASE WHEN {s} = 'BIGINT' THEN try_variant_get({var}, '$', '{t}') END"
-    if t in _FRACTIONAL or t.startswith("decimal"):
-        return (
-            f"CASE WHEN {s} = 'BIGINT' OR {s} = 'DOUBLE' OR {s} LIKE 'DECIMAL%' "
-            f"THEN try_variant_get({var}, '$', '{t}') END"
-        )
-    if t == "boolean":
-        return f"CASE WHEN {s} = 'BOOLEAN' THEN variant_get({var}, '$', 'boolean') END"
-    return f"try_variant_get({var}, '$', '{t}')"
-
-
-def _fits_sql(var: str, sql_type: str) -> str:
-    return f"({var} IS NULL OR is_variant_null({var}) OR ({_value_sql(var, sql_type)}) IS NOT NULL)"
-
-
 def object_map(text: Column) -> Column:
     """``map<string,variant>`` of a text that is exactly one JSON object, else NULL."""
     return F.try_variant_get(F.try_parse_json(text), "$", "map<string,variant>")
@@ -80,26 +55,57 @@ def parse_json_objects(
     (the unchanged text when it is not exactly one JSON object) and ``_rescued_data``
     (a JSON object of mistyped values and, when ``rescue_unknown``, of undeclared fields).
     JSON nulls and missing fields give NULL and are never rescued.
+
+    The work is staged so each line is parsed once and each field is looked up and
+    typed once: object map, then per-field values, then per-field JSON kinds, then
+    typed values and the rescued object.
     """
     keep = list(keep or [])
-    m = "__obj"
-    staged = df.select(*keep, F.col(text_col).alias("__text"), object_map(F.col(text_col)).alias(m))
-    values = []
-    for name, t in fields:
-        var = f"try_element_at({m}, {_q(name)})"
-        values.append(F.expr(_value_sql(var, t)).cast(t).alias(name))
-    cases = " ".join(f"WHEN {_q(n)} THEN NOT {_fits_sql('v', t)}" for n, t in fields)
-    unknown = "NOT (v IS NULL OR is_variant_null(v))" if rescue_unknown else "false"
-    rescue_cond = f"CASE k {cases} ELSE {unknown} END" if fields else unknown
-    rescued = F.expr(f"map_filter({m}, (k, v) -> {rescue_cond})")
+    names = [n for n, _ in fields]
+    xs = [f"__x{i}" for i in range(len(fields))]
+    ts = [f"__t{i}" for i in range(len(fields))]
+    staged = df.select(*keep, F.col(text_col).alias("__text"), object_map(F.col(text_col)).alias("__obj"))
+    staged = staged.select(
+        "*", *[F.expr(f"try_element_at(__obj, {_q(n)})").alias(x) for n, x in zip(names, xs)]
+    )
+    staged = staged.select("*", *[F.schema_of_variant(F.col(x)).alias(t) for x, t in zip(xs, ts)])
+    values, mistyped = [], []
+    for (name, t), x, k in zip(fields, xs, ts):
+        value = F.expr(_typed_sql(x, k, t)).cast(t)
+        values.append(value.alias(name))
+        present = F.col(x).isNotNull() & (F.col(k) != "VOID")
+        mistyped.append(F.when(present & value.isNull(), F.struct(F.lit(name).alias("k"), F.col(x).alias("v"))))
+    bad = F.filter(F.array(*mistyped), lambda e: e.isNotNull()) if mistyped else None
+    rescued = F.map_from_entries(bad) if bad is not None else F.expr("map()").cast("map<string,variant>")
+    if rescue_unknown:
+        known = ", ".join(_q(n) for n in names) or "''"
+        unknown = F.expr(
+            f"map_filter(__obj, (k, v) -> NOT array_contains(array({known}), k) AND NOT (v IS NULL OR is_variant_null(v)))"
+        )
+        rescued = F.map_concat(rescued, unknown)
     return staged.select(
         *keep,
         *values,
-        F.when(F.col(m).isNull(), F.col("__text")).alias(CORRUPT),
+        F.when(F.col("__obj").isNull(), F.col("__text")).alias(CORRUPT),
         F.when(F.size(rescued) > 0, F.to_json(rescued)).alias(RESCUED),
     )
 
 
+def _typed_sql(var: str, kind: str, sql_type: str) -> str:
+    """Typed value of VARIANT column ``var`` whose ``schema_of_variant`` is column ``kind``, else NULL."""
+    t = sql_type.lower()
+    number = f"({kind} = 'BIGINT' OR {kind} = 'DOUBLE' OR {kind} LIKE 'DECIMAL%')"
+    if t == "string":
+        return f"CASE WHEN {kind} = 'STRING' THEN variant_get({var}, '$', 'string') WHEN {number} THEN to_json({var}) END"
+    if t in _INTEGRAL:
+        return f"CASE WHEN {kind} = 'BIGINT' THEN try_variant_get({var}, '$', '{t}') END"
+    if t in _FRACTIONAL or t.startswith("decimal"):
+        return f"CASE WHEN {number} THEN try_variant_get({var}, '$', '{t}') END"
+    if t == "boolean":
+        return f"CASE WHEN {kind} = 'BOOLEAN' THEN variant_get({var}, '$', 'boolean') END"
+    return f"try_variant_get({var}, '$', '{t}')"
+
+
 def field_kinds(df: DataFrame, text_col: str = "line") -> DataFrame:
     """One row per (object line, field): ``field`` and the JSON ``kind`` of its value."""
     m = object_map(F.col(text_col))

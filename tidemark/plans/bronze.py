@@ -38,6 +38,10 @@ def create_bronze(spark: SparkSession, table: str, rows: DataFrame | None = None
     """Create the bronze table (partitioned by batch id), empty or holding ``rows``."""
     if rows is None:
         rows = spark.createDataFrame([], ddl(BRONZE_FIELDS))
+    else:
+        # Spread each batch's rows over a few writers so one large load is not written by one task.
+        salt = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns if c != BATCH_ID]), F.lit(4))
+        rows = rows.repartition(F.col(BATCH_ID), salt)
     tables.create_table(rows, table, partition_by=[BATCH_ID])
 
 
@@ -58,7 +62,7 @@ def logical_order(columns: list[str]) -> list[str]:
 
 def declared_fields(spark: SparkSession, table: str) -> list[tuple[str, str]]:
     """The business fields of the bronze table: the schema that landing lines are parsed with."""
-    return [(f.name, f.dataType.simpleString()) for f in spark.table(table).schema.fields if not is_metadata(f.name)]
+    return [(f.name, f.dataType.simpleString()) for f in tables.table_schema(spark, table).fields if not is_metadata(f.name)]
 
 
 def grow_schema(spark: SparkSession, table: str, lines: DataFrame) -> list[tuple[str, str]]:
@@ -68,7 +72,7 @@ def grow_schema(spark: SparkSession, table: str, lines: DataFrame) -> list[tuple
     """
     known = declared_fields(spark, table)
     names = {n for n, _ in known}
-    metadata = {f.name for f in spark.table(table).schema.fields}
+    metadata = {f.name for f in tables.table_schema(spark, table).fields}
     inferred = infer_field_types(lines.select("line")).where(F.col("rows_present") > 0)
     new = [
         (r["field"], r["spark_type"])

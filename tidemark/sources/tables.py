@@ -44,6 +44,13 @@ def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
+def table_schema(spark: SparkSession, name: str) -> T.StructType:
+    """The table's columns and types from catalog metadata, without listing its files."""
+    return T.StructType(
+        [T.StructField(c.name, T.DataType.fromDDL(c.dataType), c.nullable) for c in spark.catalog.listColumns(name)]
+    )
+
+
 def partition_columns(spark: SparkSession, name: str) -> list[str]:
     return [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
 
@@ -55,7 +62,7 @@ def align_to_table(spark: SparkSession, df: DataFrame, table: str, evolve: bool
     when ``evolve``; otherwise they are an error. Types widen losslessly or raise
     :class:`SchemaConflictError` before anything is written.
     """
-    target = spark.table(table).schema
+    target = table_schema(spark, table)
     tfields = {f.name: f for f in target.fields}
     conflicts = [
         f"{f.name}: {f.dataType.simpleString()} -> {tfields[f.name].dataType.simpleString()}"
@@ -69,7 +76,7 @@ def align_to_table(spark: SparkSession, df: DataFrame, table: str, evolve: bool
         raise SchemaConflictError(f"cannot append to {table}: new columns {[f.name for f in new]}")
     if new:
         add_columns(spark, table, [(f.name, _storable(f.dataType).simpleString()) for f in new])
-        target = spark.table(table).schema
+        target = table_schema(spark, table)
     cols = []
     for f in target.fields:
         if f.name in df.columns:

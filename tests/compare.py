@@ -60,8 +60,8 @@ def compare(spark_df, folder: str, sql: str):
     got.sort(key=key)
     want.sort(key=key)
     if len(got) != len(want):
-        return f"row counts differ: spark {len(got)} vs reference {len(want)}"
+        return f"row counts differ: spark {len(got)} vs DuckDB {len(want)}"
     for g, w in zip(got, want):
         if not rows_equal(g, w):
-            return f"first difference: spark {g} vs reference {w}"
+            return f"first difference: spark {g} vs DuckDB {w}"
     return None

@@ -15,7 +15,7 @@ def job_for(name):
 
 
 @pytest.mark.parametrize("name", sorted(reference_sql()))
-def test_matches_reference(spark, data_dir, name):
+def test_matches_duckdb_sql(spark, data_dir, name):
     folder = f"{data_dir}/sf0.01"
     df = job_for(name)(spark, folder)
     diff = compare(df, folder, reference_sql()[name])

@@ -11,6 +11,8 @@ shuffle; only the (incremental) source is exchanged.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,23 +102,37 @@ def upsert(
     num_buckets: int | None = None,
     hash_col: str = ROW_HASH,
     check_duplicates: bool = True,
+    stage_source: bool = True,
 ) -> dict[str, int]:
     """Merge ``source`` into ``table`` (created from ``source`` when absent); returns outcome counts.
 
-    The merged rows are written to a staged table bucketed on the keys and swapped in;
-    the outcome counts are observed during that one write.
+    With ``stage_source`` the source is computed once into a staged table next to the
+    target, so the duplicate check and both join branches read it instead of
+    recomputing its plan. The merged rows are written to a staged table bucketed on the
+    keys and swapped in; the outcome counts are observed during that one write.
     """
-    if check_duplicates:
-        check_unique_keys(source, keys)
     if hash_col not in source.columns:
         source = source.withColumn(hash_col, row_hash(source))
-    obs = Observation("upsert")
+    obs = Observation(f"upsert_{uuid.uuid4().hex[:8]}")
     if not tables.table_exists(spark, table):
+        if check_duplicates:
+            check_unique_keys(source, keys)
         tables.create_table(
             source.observe(obs, F.count(F.lit(1)).alias("inserted")), table, bucket_by=keys, num_buckets=num_buckets
         )
         return {"inserted": int(obs.get["inserted"]), "updated": 0, "unchanged": 0, "kept": 0}
-    merged = merge_scd1(spark.table(table), source, keys, hash_col)
-    observed = merged.observe(obs, *[F.count_if(F.col(OUTCOME) == o).alias(o) for o in OUTCOMES]).drop(OUTCOME)
-    tables.replace_via_stage(spark, observed, table, bucket_by=keys, num_buckets=num_buckets)
+    staged = None
+    if stage_source:
+        staged = f"{table}__src_{uuid.uuid4().hex[:10]}"
+        tables.create_table(source, staged)
+        source = spark.table(staged)
+    try:
+        if check_duplicates:
+            check_unique_keys(source, keys)
+        merged = merge_scd1(spark.table(table), source, keys, hash_col)
+        observed = merged.observe(obs, *[F.count_if(F.col(OUTCOME) == o).alias(o) for o in OUTCOMES]).drop(OUTCOME)
+        tables.replace_via_stage(spark, observed, table, bucket_by=keys, num_buckets=num_buckets)
+    finally:
+        if staged:
+            spark.sql(f"DROP TABLE IF EXISTS {staged}")
     return {o: int(obs.get[o]) for o in OUTCOMES}

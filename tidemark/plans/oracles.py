@@ -283,6 +283,7 @@ def reference_sql() -> dict[str, str]:
         "preview_limit": PREVIEW_LIMIT,
         "daily_revenue": DAILY_REVENUE,
         "gold_daily_revenue": DAILY_REVENUE,
+        "daily_revenue_partition_refresh": DAILY_REVENUE,
         "enrich_left_join": ENRICH_LEFT_JOIN,
         "orders_without_product": ORDERS_WITHOUT_PRODUCT,
         "product_duplicate_keys": PRODUCT_DUPLICATE_KEYS,

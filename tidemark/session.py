@@ -18,13 +18,20 @@ RECOMMENDED_CONF: dict[str, str] = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "tidemark", **conf: str) -> SparkSession:
-    """A session with the recommended settings; extra ``conf`` entries override them."""
+def build_session(
+    master: str = "local[*]", app_name: str = "tidemark", driver_memory: str = "8g", **conf: str
+) -> SparkSession:
+    """A session with the recommended settings; extra ``conf`` entries override them.
+
+    ``driver_memory`` only applies when this call launches the JVM (in local mode the
+    driver's heap is the executors' heap).
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.driver.memory", driver_memory)
     )
     for k, v in {**RECOMMENDED_CONF, **conf}.items():
         builder = builder.config(k, v)

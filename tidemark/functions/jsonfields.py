@@ -42,6 +42,10 @@ def is_blank(text: Column) -> Column:
     return text.isNull() | text.rlike(r"^\s*$")
 
 
+def _ident(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def parse_json_objects(
     df: DataFrame,
     fields: list[tuple[str, str]],
@@ -58,36 +62,39 @@ def parse_json_objects(
 
     The work is staged so each line is parsed once and each field is looked up and
     typed once: object map, then per-field values, then per-field JSON kinds, then
-    typed values and the rescued object.
+    typed values and the rescued object. Each stage is one SQL projection, so building
+    the plan costs a handful of calls into the JVM however many fields are declared.
     """
-    keep = list(keep or [])
+    keep = [_ident(c) for c in (keep or [])]
     names = [n for n, _ in fields]
     xs = [f"__x{i}" for i in range(len(fields))]
     ts = [f"__t{i}" for i in range(len(fields))]
-    staged = df.select(*keep, F.col(text_col).alias("__text"), object_map(F.col(text_col)).alias("__obj"))
-    staged = staged.select(
-        "*", *[F.expr(f"try_element_at(__obj, {_q(n)})").alias(x) for n, x in zip(names, xs)]
+    text = _ident(text_col)
+    staged = df.selectExpr(
+        *keep, f"{text} AS __text", f"try_variant_get(try_parse_json({text}), '$', 'map<string,variant>') AS __obj"
     )
-    staged = staged.select("*", *[F.schema_of_variant(F.col(x)).alias(t) for x, t in zip(xs, ts)])
+    staged = staged.selectExpr("*", *[f"try_element_at(__obj, {_q(n)}) AS {x}" for n, x in zip(names, xs)])
+    staged = staged.selectExpr("*", *[f"schema_of_variant({x}) AS {t}" for x, t in zip(xs, ts)])
     values, mistyped = [], []
     for (name, t), x, k in zip(fields, xs, ts):
-        value = F.expr(_typed_sql(x, k, t)).cast(t)
-        values.append(value.alias(name))
-        present = F.col(x).isNotNull() & (F.col(k) != "VOID")
-        mistyped.append(F.when(present & value.isNull(), F.struct(F.lit(name).alias("k"), F.col(x).alias("v"))))
-    bad = F.filter(F.array(*mistyped), lambda e: e.isNotNull()) if mistyped else None
-    rescued = F.map_from_entries(bad) if bad is not None else F.expr("map()").cast("map<string,variant>")
+        value = f"CAST(({_typed_sql(x, k, t)}) AS {t})"
+        values.append(f"{value} AS {_ident(name)}")
+        mistyped.append(
+            f"CASE WHEN {x} IS NOT NULL AND {k} != 'VOID' AND {value} IS NULL THEN named_struct('k', {_q(name)}, 'v', {x}) END"
+        )
+    if mistyped:
+        rescued = f"map_from_entries(filter(array({', '.join(mistyped)}), e -> e IS NOT NULL))"
+    else:
+        rescued = "CAST(map() AS map<string,variant>)"
     if rescue_unknown:
         known = ", ".join(_q(n) for n in names) or "''"
-        unknown = F.expr(
-            f"map_filter(__obj, (k, v) -> NOT array_contains(array({known}), k) AND NOT (v IS NULL OR is_variant_null(v)))"
-        )
-        rescued = F.map_concat(rescued, unknown)
-    return staged.select(
+        unknown = f"map_filter(__obj, (k, v) -> NOT array_contains(array({known}), k) AND NOT (v IS NULL OR is_variant_null(v)))"
+        rescued = f"map_concat({rescued}, {unknown})"
+    return staged.selectExpr(
         *keep,
         *values,
-        F.when(F.col("__obj").isNull(), F.col("__text")).alias(CORRUPT),
-        F.when(F.size(rescued) > 0, F.to_json(rescued)).alias(RESCUED),
+        f"CASE WHEN __obj IS NULL THEN __text END AS {CORRUPT}",
+        f"CASE WHEN size({rescued}) > 0 THEN to_json({rescued}) END AS {RESCUED}",
     )
 
 

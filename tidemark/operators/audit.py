@@ -2,11 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.timetext import event_day, utc_day
-from tidemark.schema import BATCH_ID, CORRUPT, INGESTED_AT, LANDING_FIELD_NAMES, PROCESSED_AT, RESCUED, SOURCE_FILE
+from tidemark.functions.hashing import row_hash
+from tidemark.functions.timetext import arrival_day, event_day, utc_day
+from tidemark.schema import (
+    BATCH_ID,
+    CORRUPT,
+    INGESTED_AT,
+    LANDING_FIELD_NAMES,
+    PROCESSED_AT,
+    RESCUED,
+    SOURCE_FILE,
+    is_metadata,
+)
 
 
 def _labelled(counts: DataFrame, label: str, value: str, labels: list[str]) -> DataFrame:
@@ -157,3 +167,91 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def landing_relative_path(uri: Column, segments: int = 3) -> Column:
+    """The last ``segments`` parts of a file URI: the landing-root-relative ``txn/<day>/<file>``."""
+    return F.regexp_extract(uri, "(" + "/".join(["[^/]+"] * segments) + ")$", 1)
+
+
+LINEAGE_STATES = ["loaded", "not_loaded", "bronze_only"]
+
+
+def landing_file_lineage(lines: DataFrame, bronze: DataFrame) -> DataFrame:
+    """Per landing file: its non-blank lines next to the bronze rows and loads that name it.
+
+    Both sides are reduced to one row per file before the full outer join, so the join
+    moves one row per file whatever the file sizes. ``state`` is ``not_loaded`` for a
+    landing file no bronze row names, ``bronze_only`` for a loaded file absent from the
+    landing lines, else ``loaded``; ``rows_match`` tells whether every load wrote one row
+    per line.
+    """
+    landing = (
+        lines.where(~F.col("line").rlike(r"^\s*$"))
+        .groupBy("file_path")
+        .agg(F.count(F.lit(1)).alias("landing_lines"))
+    )
+    loaded = (
+        bronze.select(landing_relative_path(F.col(SOURCE_FILE)).alias("file_path"), INGESTED_AT)
+        .groupBy("file_path")
+        .agg(
+            F.count(F.lit(1)).alias("bronze_rows"),
+            F.count_distinct(INGESTED_AT).alias("bronze_loads"),
+            F.min(INGESTED_AT).alias("first_load"),
+            F.max(INGESTED_AT).alias("last_load"),
+        )
+    )
+    joined = landing.join(loaded, "file_path", "full")
+    state = (
+        F.when(F.col("bronze_rows").isNull(), "not_loaded")
+        .when(F.col("landing_lines").isNull(), "bronze_only")
+        .otherwise("loaded")
+    )
+    return joined.select(
+        "file_path",
+        arrival_day(F.col("file_path")).alias("arrival_day"),
+        F.coalesce("landing_lines", F.lit(0)).cast("bigint").alias("landing_lines"),
+        F.coalesce("bronze_rows", F.lit(0)).cast("bigint").alias("bronze_rows"),
+        F.coalesce("bronze_loads", F.lit(0)).cast("bigint").alias("bronze_loads"),
+        "first_load",
+        "last_load",
+        state.alias("state"),
+        (F.col("bronze_rows") == F.col("landing_lines") * F.col("bronze_loads")).alias("rows_match"),
+    )
+
+
+def change_history(bronze: DataFrame) -> DataFrame:
+    """Every distinct version of each transaction id in bronze, numbered in load order.
+
+    Clean rows only (no corrupt or rescued text) with a non-NULL id. A version is a
+    distinct change hash of the business columns; its loads are counted and its first and
+    last load times kept. Versions are numbered by first load (ties by hash), carry the
+    previous version's status and amount, and ``is_latest`` marks the version the latest
+    load holds (ties by the greatest hash), which is the one deduplication keeps. Ids
+    carry a handful of versions, so the window groups stay small.
+    """
+    clean = bronze.where(F.col(CORRUPT).isNull() & F.col(RESCUED).isNull() & F.col("transaction_id").isNotNull())
+    business = [c for c in clean.columns if not is_metadata(c)]
+    hashed = clean.select(*business, INGESTED_AT, row_hash(clean, columns=business).alias("change_hash"))
+    versions = hashed.groupBy("transaction_id", "change_hash").agg(
+        *[F.any_value(c).alias(c) for c in business if c != "transaction_id"],
+        F.min(INGESTED_AT).alias("first_loaded_at"),
+        F.max(INGESTED_AT).alias("last_loaded_at"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct(INGESTED_AT).alias("loads"),
+    )
+    by_first = Window.partitionBy("transaction_id").orderBy("first_loaded_at", "change_hash")
+    by_last = Window.partitionBy("transaction_id").orderBy(F.col("last_loaded_at").desc(), F.col("change_hash").desc())
+    return versions.select(
+        "transaction_id",
+        F.row_number().over(by_first).alias("version_no"),
+        "first_loaded_at",
+        "last_loaded_at",
+        "loads",
+        "rows",
+        *[c for c in business if c != "transaction_id"],
+        F.lag("status").over(by_first).alias("previous_status"),
+        F.lag("amount").over(by_first).alias("previous_amount"),
+        "change_hash",
+        (F.row_number().over(by_last) == 1).alias("is_latest"),
+    )

@@ -39,9 +39,9 @@ def create_bronze(spark: SparkSession, table: str, rows: DataFrame | None = None
     if rows is None:
         rows = spark.createDataFrame([], ddl(BRONZE_FIELDS))
     else:
-        # Spread each batch's rows over a few writers so one large load is not written by one task.
-        salt = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns if c != BATCH_ID]), F.lit(4))
-        rows = rows.repartition(F.col(BATCH_ID), salt)
+        # Rebalance on the partition column: adaptive execution merges small loads into few
+        # writers and splits a load that holds a large share of the rows across several.
+        rows = rows.hint("rebalance", BATCH_ID)
     tables.create_table(rows, table, partition_by=[BATCH_ID])
 
 
@@ -70,9 +70,10 @@ def grow_schema(spark: SparkSession, table: str, lines: DataFrame) -> list[tuple
 
     Only the distinct new field names and their inferred types reach the driver.
     """
-    known = declared_fields(spark, table)
+    schema = tables.table_schema(spark, table)
+    known = [(f.name, f.dataType.simpleString()) for f in schema.fields if not is_metadata(f.name)]
     names = {n for n, _ in known}
-    metadata = {f.name for f in tables.table_schema(spark, table).fields}
+    metadata = {f.name for f in schema.fields}
     inferred = infer_field_types(lines.select("line")).where(F.col("rows_present") > 0)
     new = [
         (r["field"], r["spark_type"])

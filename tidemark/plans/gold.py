@@ -46,7 +46,7 @@ def refresh_daily_revenue(spark: SparkSession, table: str, orders: DataFrame, pr
     dates = new_lines.select("order_date").distinct()
     touched = orders.join(tables.bounded_broadcast(dates, 100_000), "order_date", "left_semi")
     daily = marts.daily_revenue(touched, products)
-    cols = [c.name for c in spark.catalog.listColumns(table)]
+    cols = tables.table_schema(spark, table).fieldNames()
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:

@@ -269,6 +269,35 @@ FROM landing_lines
 WHERE NOT regexp_full_match(line, '\\s*') AND (NOT coalesce(json_valid(line), false) OR json_type(line) <> 'OBJECT')"""
 
 
+LANDING_FILE_LINEAGE = """
+WITH l AS (SELECT file_path, count(*) AS landing_lines FROM landing_lines
+           WHERE NOT regexp_full_match(line, '\\s*') GROUP BY 1),
+b AS (SELECT regexp_extract(_bronze_source_file, '([^/]+/[^/]+/[^/]+)$', 1) AS file_path, count(*) AS bronze_rows,
+             count(DISTINCT _bronze_ingested_at) AS bronze_loads, min(_bronze_ingested_at) AS first_load,
+             max(_bronze_ingested_at) AS last_load FROM bronze_txn GROUP BY 1)
+SELECT coalesce(l.file_path, b.file_path) AS file_path,
+       TRY_CAST(regexp_extract(coalesce(l.file_path, b.file_path), '(?:^|/)([0-9]{4}-[0-9]{2}-[0-9]{2})/', 1) AS DATE) AS arrival_day,
+       coalesce(landing_lines, 0) AS landing_lines, coalesce(bronze_rows, 0) AS bronze_rows,
+       coalesce(bronze_loads, 0) AS bronze_loads, first_load, last_load,
+       CASE WHEN bronze_rows IS NULL THEN 'not_loaded' WHEN landing_lines IS NULL THEN 'bronze_only' ELSE 'loaded' END AS state,
+       bronze_rows = landing_lines * bronze_loads AS rows_match
+FROM l FULL OUTER JOIN b ON l.file_path = b.file_path"""
+
+SILVER_CHANGE_HISTORY = f"""
+WITH h AS (SELECT *, {ROW_HASH_BRONZE} AS change_hash FROM bronze_txn
+           WHERE _corrupt_record IS NULL AND _rescued_data IS NULL AND transaction_id IS NOT NULL),
+v AS (SELECT transaction_id, change_hash, any_value(status) AS status, any_value(amount) AS amount,
+             any_value(category) AS category, any_value(user_id) AS user_id,
+             min(_bronze_ingested_at) AS first_loaded_at, max(_bronze_ingested_at) AS last_loaded_at,
+             count(*) AS rows, count(DISTINCT _bronze_ingested_at) AS loads FROM h GROUP BY 1, 2)
+SELECT transaction_id, row_number() OVER (PARTITION BY transaction_id ORDER BY first_loaded_at, change_hash) AS version_no,
+       first_loaded_at, last_loaded_at, loads, rows, status, amount, category, user_id,
+       lag(status) OVER (PARTITION BY transaction_id ORDER BY first_loaded_at, change_hash) AS previous_status,
+       lag(amount) OVER (PARTITION BY transaction_id ORDER BY first_loaded_at, change_hash) AS previous_amount,
+       change_hash,
+       row_number() OVER (PARTITION BY transaction_id ORDER BY last_loaded_at DESC, change_hash DESC) = 1 AS is_latest
+FROM v"""
+
 def reference_sql() -> dict[str, str]:
     """Query name to reference SQL."""
     return {
@@ -305,4 +334,6 @@ def reference_sql() -> dict[str, str]:
         "upsert_change_summary": UPSERT_CHANGE_SUMMARY,
         "landing_corrupt_lines": LANDING_CORRUPT_LINES,
         "gold_compact_clustered": CATEGORY_VALUE_SUMMARY,
+        "landing_file_lineage": LANDING_FILE_LINEAGE,
+        "silver_change_history": SILVER_CHANGE_HISTORY,
     }

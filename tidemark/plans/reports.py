@@ -117,6 +117,16 @@ def bronze_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
     return audit.duplicate_report(_bronze(spark, folder))
 
 
+def landing_file_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landing file, its lines next to the bronze rows and loads naming it, to find files never loaded."""
+    return audit.landing_file_lineage(table(spark, folder, "landing_lines"), _bronze(spark, folder))
+
+
+def silver_change_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version each transaction id went through in bronze, in load order, for audit."""
+    return audit.change_history(_bronze(spark, folder))
+
+
 def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
     return audit.late_arrivals(_bronze(spark, folder))
 

@@ -45,10 +45,11 @@ def table_exists(spark: SparkSession, name: str) -> bool:
 
 
 def table_schema(spark: SparkSession, name: str) -> T.StructType:
-    """The table's columns and types from catalog metadata, without listing its files."""
-    return T.StructType(
-        [T.StructField(c.name, T.DataType.fromDDL(c.dataType), c.nullable) for c in spark.catalog.listColumns(name)]
-    )
+    """The table's columns and types as the catalog records them (partition columns last).
+
+    Resolving the relation reads only metadata; no file is opened until a job runs.
+    """
+    return spark.table(name).schema
 
 
 def partition_columns(spark: SparkSession, name: str) -> list[str]:
@@ -77,13 +78,16 @@ def align_to_table(spark: SparkSession, df: DataFrame, table: str, evolve: bool
     if new:
         add_columns(spark, table, [(f.name, _storable(f.dataType).simpleString()) for f in new])
         target = table_schema(spark, table)
-    cols = []
-    for f in target.fields:
-        if f.name in df.columns:
-            cols.append(F.col(f"`{f.name}`").cast(f.dataType).alias(f.name))
-        else:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    return df.select(*cols)
+    present = set(df.columns)
+    cols = [
+        f"CAST({_ident(f.name) if f.name in present else 'NULL'} AS {f.dataType.simpleString()}) AS {_ident(f.name)}"
+        for f in target.fields
+    ]
+    return df.selectExpr(*cols)
+
+
+def _ident(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
 def _storable(dtype: T.DataType) -> T.DataType:

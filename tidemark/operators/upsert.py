@@ -103,13 +103,16 @@ def upsert(
     hash_col: str = ROW_HASH,
     check_duplicates: bool = True,
     stage_source: bool = True,
+    max_attempts: int = 5,
 ) -> dict[str, int]:
     """Merge ``source`` into ``table`` (created from ``source`` when absent); returns outcome counts.
 
     With ``stage_source`` the source is computed once into a staged table next to the
     target, so the duplicate check and both join branches read it instead of
     recomputing its plan. The merged rows are written to a staged table bucketed on the
-    keys and swapped in; the outcome counts are observed during that one write.
+    keys and swapped in; the outcome counts are observed during that one write. When
+    another merge replaced the table meanwhile, the merge is redone against the new
+    table, up to ``max_attempts`` times.
     """
     if hash_col not in source.columns:
         source = source.withColumn(hash_col, row_hash(source))
@@ -129,9 +132,22 @@ def upsert(
     try:
         if check_duplicates:
             check_unique_keys(source, keys)
-        merged = merge_scd1(spark.table(table), source, keys, hash_col)
-        observed = merged.observe(obs, *[F.count_if(F.col(OUTCOME) == o).alias(o) for o in OUTCOMES]).drop(OUTCOME)
-        tables.replace_via_stage(spark, observed, table, bucket_by=keys, num_buckets=num_buckets)
+        for attempt in range(max_attempts):
+            # Optimistic concurrency: merge against the version read now; if another merge
+            # swapped the table in meanwhile, merge again against its result.
+            version, target = tables.read_versioned(spark, table)
+            obs = Observation(f"upsert_{uuid.uuid4().hex[:8]}")
+            merged = merge_scd1(target, source, keys, hash_col)
+            observed = merged.observe(obs, *[F.count_if(F.col(OUTCOME) == o).alias(o) for o in OUTCOMES]).drop(OUTCOME)
+            try:
+                tables.replace_via_stage(spark, observed, table, bucket_by=keys, num_buckets=num_buckets, expected_version=version)
+                break
+            except Exception as err:
+                # A swap by another writer either refuses ours or removes the files this
+                # attempt was reading; both mean: merge again against the new table.
+                conflict = isinstance(err, tables.ConcurrentChangeError) or tables.table_version(spark, table) != version
+                if not conflict or attempt + 1 == max_attempts:
+                    raise
     finally:
         if staged:
             spark.sql(f"DROP TABLE IF EXISTS {staged}")

@@ -121,11 +121,14 @@ def ingest_batch(
 ) -> int:
     """Load every line-delimited JSON file under ``landing_path`` into bronze; returns appended rows.
 
-    One scan infers new fields, one job parses, writes and counts the rows.
+    One scan infers new fields, one job parses, writes and counts the rows. While it runs
+    the load is registered as in flight, so a silver run in this application does not
+    move its mark past rows that are still being written.
     """
     load_time = load_time or dt.datetime.now(dt.timezone.utc)
     if not tables.table_exists(spark, table):
         create_bronze(spark, table)
     lines = read_lines(spark, landing_path).select("line", SOURCE_FILE)
-    rows = bronze_rows(spark, table, lines, load_time, source_system, batch_id_for(source_system, load_time), evolve)
-    return tables.append(spark, rows, table, evolve)
+    with tables.load_in_flight(table, load_time):
+        rows = bronze_rows(spark, table, lines, load_time, source_system, batch_id_for(source_system, load_time), evolve)
+        return tables.append(spark, rows, table, evolve)

@@ -9,6 +9,8 @@ writer per table and is not atomic across the two renames.
 
 from __future__ import annotations
 
+import contextlib
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -159,6 +161,34 @@ def truncate(spark: SparkSession, table: str) -> None:
     spark.sql(f"TRUNCATE TABLE {table}")
 
 
+class ConcurrentChangeError(Exception):
+    """The table was replaced by another writer after this writer read it."""
+
+
+VERSION_PROPERTY = "tidemark.version"
+_swap_locks: dict[str, threading.Lock] = {}
+_swap_locks_guard = threading.Lock()
+
+
+def writer_lock(table: str) -> threading.Lock:
+    """The lock that serialises metadata changes of ``table`` between threads of this application."""
+    with _swap_locks_guard:
+        return _swap_locks.setdefault(table.lower(), threading.Lock())
+
+
+def read_versioned(spark: SparkSession, table: str) -> tuple[int, DataFrame]:
+    """The table's version and a frame reading it, taken together (never between the two renames of a swap)."""
+    with writer_lock(table):
+        return table_version(spark, table), spark.table(table)
+
+
+def table_version(spark: SparkSession, table: str) -> int:
+    """How many staged replacements the table has had (0 for a table never replaced)."""
+    props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+    value = props.get(VERSION_PROPERTY, "0")
+    return int(value) if value.isdigit() else 0
+
+
 def replace_via_stage(
     spark: SparkSession,
     df: DataFrame,
@@ -166,22 +196,60 @@ def replace_via_stage(
     bucket_by: list[str] | None = None,
     num_buckets: int | None = None,
     observation: Observation | None = None,
-) -> None:
-    """Write ``df`` to a staged table, then swap it in for ``table``.
+    expected_version: int | None = None,
+) -> int:
+    """Write ``df`` to a staged table, then swap it in for ``table``; returns the new version.
 
     Needed when ``df`` reads ``table`` itself, which Spark refuses to overwrite in place.
     Executors lost during the write only re-run tasks; the swap happens after the job
-    commits. Unpartitioned tables only: renaming partitioned tables would lose partitions.
+    commits. Each swap raises the table's version property by one. With
+    ``expected_version`` (the version read before computing ``df``) the swap is refused
+    with :class:`ConcurrentChangeError` when another writer swapped in between, so the
+    caller can recompute from the new state. The check and swap are serialised between
+    writers of this application; writers in other applications need an external lock.
+    Unpartitioned tables only: renaming partitioned tables would lose partitions.
     """
     suffix = uuid.uuid4().hex[:10]
     staged, old = f"{table}__staged_{suffix}", f"{table}__old_{suffix}"
     create_table(df.observe(observation, F.count(F.lit(1))) if observation else df, staged, bucket_by=bucket_by, num_buckets=num_buckets)
-    if table_exists(spark, table):
-        spark.sql(f"ALTER TABLE {table} RENAME TO {old}")
-        spark.sql(f"ALTER TABLE {staged} RENAME TO {table}")
-        spark.sql(f"DROP TABLE {old}")
-    else:
-        spark.sql(f"ALTER TABLE {staged} RENAME TO {table}")
+    with writer_lock(table):
+        exists = table_exists(spark, table)
+        current = table_version(spark, table) if exists else 0
+        if expected_version is not None and current != expected_version:
+            spark.sql(f"DROP TABLE IF EXISTS {staged}")
+            raise ConcurrentChangeError(f"{table} moved from version {expected_version} to {current}")
+        spark.sql(f"ALTER TABLE {staged} SET TBLPROPERTIES ('{VERSION_PROPERTY}' = '{current + 1}')")
+        if exists:
+            spark.sql(f"ALTER TABLE {table} RENAME TO {old}")
+            spark.sql(f"ALTER TABLE {staged} RENAME TO {table}")
+            spark.sql(f"DROP TABLE {old}")
+        else:
+            spark.sql(f"ALTER TABLE {staged} RENAME TO {table}")
+    return current + 1
+
+
+_in_flight: dict[str, list[object]] = {}
+_in_flight_guard = threading.Lock()
+
+
+@contextlib.contextmanager
+def load_in_flight(table: str, load_time: object):
+    """Mark an append stamped ``load_time`` as running against ``table`` until the block ends."""
+    key = table.lower()
+    with _in_flight_guard:
+        _in_flight.setdefault(key, []).append(load_time)
+    try:
+        yield
+    finally:
+        with _in_flight_guard:
+            _in_flight[key].remove(load_time)
+
+
+def earliest_load_in_flight(table: str) -> object | None:
+    """The earliest load time of appends still running against ``table`` in this application."""
+    with _in_flight_guard:
+        running = list(_in_flight.get(table.lower(), []))
+    return min(running) if running else None
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:

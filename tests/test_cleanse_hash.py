@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tidemark.functions.hashing import plain_double_text, row_hash, with_row_hash
-from tidemark.operators.cleanse import apply_types, dedup_latest, since_mark
+from tidemark.operators.cleanse import apply_types, dedup_latest, prune_loads_before, since_mark
 
 
 def test_dedup_worked_case(spark):
@@ -77,3 +77,23 @@ def test_mark_reaches_scan(spark, tmp_path):
     df = since_mark(spark.read.parquet(path), t)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "GreaterThan(_bronze_ingested_at" in plan
+
+
+def test_mark_prunes_older_load_partitions(spark, tmp_path):
+    """Loads before the mark are skipped by partition; rows after it, stream and unnamed loads stay."""
+    path = str(tmp_path / "p")
+    utc = dt.timezone.utc
+    loads = [
+        ("a", dt.datetime(2025, 11, 20, 6, 0, 0, tzinfo=utc), "transactions_20251120_060000"),
+        ("b", dt.datetime(2025, 11, 25, 2, 0, 0, 500000, tzinfo=utc), "transactions_20251125_020000"),
+        ("c", dt.datetime(2025, 11, 26, 6, 0, 0, tzinfo=utc), "transactions_20251126_060000"),
+        ("d", dt.datetime(2025, 11, 27, 6, 0, 0, tzinfo=utc), "transactions_stream_ab12_00000003"),
+        ("e", dt.datetime(2025, 11, 28, 6, 0, 0, tzinfo=utc), None),
+    ]
+    schema = "transaction_id string, _bronze_ingested_at timestamp, _bronze_batch_id string"
+    spark.createDataFrame(loads, schema).write.partitionBy("_bronze_batch_id").parquet(path)
+    mark = dt.datetime(2025, 11, 25, 2, 0, 0, 200000, tzinfo=utc)
+    df = since_mark(prune_loads_before(spark.read.parquet(path), mark, "transactions"), mark)
+    assert sorted(r["transaction_id"] for r in df.collect()) == ["b", "c", "d", "e"]
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "_bronze_batch_id" in plan.split("PartitionFilters")[1].split("]")[0]

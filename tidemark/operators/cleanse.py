@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.hashing import row_hash
 from tidemark.functions.timetext import to_local_timestamp
-from tidemark.schema import CORRUPT, INGESTED_AT, PROCESSED_AT, RESCUED, ROW_HASH, SILVER_CASTS
+from tidemark.schema import BATCH_ID, CORRUPT, INGESTED_AT, PROCESSED_AT, RESCUED, ROW_HASH, SILVER_CASTS
 
 
 def since_mark(df: DataFrame, mark: dt.datetime | None, column: str = INGESTED_AT) -> DataFrame:
@@ -22,6 +22,23 @@ def since_mark(df: DataFrame, mark: dt.datetime | None, column: str = INGESTED_A
     return df.where(F.col(column) > F.lit(mark))
 
 
+def prune_loads_before(df: DataFrame, mark: dt.datetime | None, source_system: str) -> DataFrame:
+    """Skip whole batch-id partitions of loads stamped before ``mark``.
+
+    Batch loads are named ``<source>_<yyyyMMdd_HHmmss>`` after their UTC load time and
+    stream micro-batches ``<source>_stream_...``, which sorts after every timed name, so
+    ``_bronze_batch_id >= <source>_<mark to the second>`` (or NULL) keeps every row loaded
+    after the mark while the scan lists and opens only the newer partitions. Use it on
+    tables whose batch ids follow that naming; the row filter of :func:`since_mark` still
+    decides which rows are read.
+    """
+    if mark is None or BATCH_ID not in df.columns:
+        return df
+    utc = mark.astimezone(dt.timezone.utc) if mark.tzinfo else mark
+    floor = f"{source_system}_{utc.strftime('%Y%m%d_%H%M%S')}"
+    return df.where(F.col(BATCH_ID).isNull() | (F.col(BATCH_ID) >= F.lit(floor)))
+
+
 def until(df: DataFrame, instant: dt.datetime, column: str = INGESTED_AT) -> DataFrame:
     """Rows loaded at or before ``instant``."""
     return df.where(F.col(column) <= F.lit(instant))

@@ -57,3 +57,28 @@ def test_replayed_micro_batch_adds_nothing(spark, tmp_path):
     ingest_stream(spark, table, str(land), cp, max_files_per_trigger=1)
     ids = sorted(r[0] for r in spark.table(table).select("transaction_id").collect())
     assert ids == ["t0", "t1", "t2", "t3"]
+
+
+def test_stream_to_silver_keeps_latest_line_per_id(spark, tmp_path):
+    """Two micro-batches upserted into silver: each id ends with its latest line; a replay changes nothing."""
+    from tidemark.streaming.flows import stream_to_silver
+
+    db = f"v_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{tmp_path}/wh'")
+    table, land, cp = f"{db}.silver", tmp_path / "land", str(tmp_path / "cp")
+    files = [
+        ("txn/2025-12-01/a.json", ['{"transaction_id": "t1", "amount": 1, "status": "pending"}', "not json",
+                                   '{"transaction_id": "t2", "amount": "n/a"}', '{"transaction_id": "t1", "amount": 1, "status": "approved"}']),
+        ("txn/2025-12-02/b.json", ['{"transaction_id": "t2", "amount": 2.5, "status": "approved"}', "",
+                                   '{"transaction_id": null, "amount": 3}']),
+    ]
+    for i, (rel, lines) in enumerate(files):
+        write(str(land / rel), lines)
+        os.utime(str(land / rel), (1_700_000_000 + i, 1_700_000_000 + i))
+    run_time = dt.datetime(2026, 1, 10, tzinfo=dt.timezone.utc)
+    stream_to_silver(spark, table, str(land), cp, run_time, max_files_per_trigger=1)
+    got = sorted((r["transaction_id"] or "", r["amount"], r["status"]) for r in spark.table(table).collect())
+    assert got == [("", 3.0, None), ("t1", 1.0, "approved"), ("t2", 2.5, "approved")]
+    before = spark.table(table).select("transaction_id", "_silver_hash").collect()
+    stream_to_silver(spark, table, str(land), cp, run_time, max_files_per_trigger=1)
+    assert sorted(map(tuple, spark.table(table).select("transaction_id", "_silver_hash").collect()), key=str) == sorted(map(tuple, before), key=str)

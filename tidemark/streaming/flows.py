@@ -82,7 +82,9 @@ def stream_to_silver(
             if tables.table_exists(session, silver_table):
                 known = list(dict.fromkeys(known + [(f.name, f.dataType.simpleString()) for f in session.table(silver_table).schema.fields if not is_metadata(f.name)]))
             fields = _fields_with_new(read_numbered_lines(cached), known)
-            rows = _clean_parsed(cached, fields)
+            # Parsed once and kept: the merge below builds on these columns, and an unbroken
+            # plan would hand the optimizer the parser's expressions inlined many times over.
+            rows = _clean_parsed(cached, fields).persist(StorageLevel.MEMORY_AND_DISK)
             w = Window.partitionBy("transaction_id").orderBy(*[F.col(c).desc() for c in LINE_ORDER])
             latest = rows.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
             bid = stream_batch_id(source_system, checkpoint, batch_no)
@@ -91,6 +93,7 @@ def stream_to_silver(
             typed = add_silver_metadata(apply_types(shaped), run_time)
             out = upsert(session, silver_table, typed, ["transaction_id"], check_duplicates=False)
             merged["rows"] += out["inserted"] + out["updated"] + out["unchanged"]
+            rows.unpersist()
         finally:
             cached.unpersist()
 

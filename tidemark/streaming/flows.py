@@ -6,6 +6,7 @@ and number its lines, which suits the many small files a landing zone receives.
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 from collections.abc import Callable
 
@@ -33,6 +34,24 @@ from tidemark.sources.landing import FILE_MTIME, read_lines, read_numbered_lines
 from tidemark.streaming.ingest import run_available_now, stream_batch_id
 
 STREAM_BATCH = "_stream_batch"
+_CONSTRAINTS = "spark.sql.constraintPropagation.enabled"
+
+
+@contextlib.contextmanager
+def lean_optimizer(session: SparkSession):
+    """Plan without constraint inference while the block runs.
+
+    The parser projects many aliased expressions; once a plan builds on them (dedup,
+    joins, merges) inferring constraints across the aliases costs the optimizer minutes.
+    Inside ``foreachBatch`` the session is the stream's own clone, and a stream copies its
+    session's settings when it starts, so no other query sees the change.
+    """
+    previous = session.conf.get(_CONSTRAINTS, "true")
+    session.conf.set(_CONSTRAINTS, "false")
+    try:
+        yield
+    finally:
+        session.conf.set(_CONSTRAINTS, previous)
 LINE_ORDER = [FILE_MTIME, SOURCE_FILE, "line_no"]
 
 
@@ -78,25 +97,29 @@ def stream_to_silver(
         started = clock()
         cached = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            known = [(n, t) for n, t in LANDING_FIELDS]
-            if tables.table_exists(session, silver_table):
-                known = list(dict.fromkeys(known + [(f.name, f.dataType.simpleString()) for f in session.table(silver_table).schema.fields if not is_metadata(f.name)]))
-            fields = _fields_with_new(read_numbered_lines(cached), known)
-            # Parsed once and kept: the merge below builds on these columns, and an unbroken
-            # plan would hand the optimizer the parser's expressions inlined many times over.
-            rows = _clean_parsed(cached, fields).persist(StorageLevel.MEMORY_AND_DISK)
-            w = Window.partitionBy("transaction_id").orderBy(*[F.col(c).desc() for c in LINE_ORDER])
-            latest = rows.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
-            bid = stream_batch_id(source_system, checkpoint, batch_no)
-            shaped = with_lineage(latest.drop(FILE_MTIME, "line_no"), started, source_system, bid)
-            shaped = shaped.select(*[n for n, _ in fields], "_bronze_ingested_at", SOURCE_FILE, "_bronze_source_system", BATCH_ID)
-            typed = add_silver_metadata(apply_types(shaped), run_time)
-            out = upsert(session, silver_table, typed, ["transaction_id"], check_duplicates=False)
-            merged["rows"] += out["inserted"] + out["updated"] + out["unchanged"]
-            rows.unpersist()
+            with lean_optimizer(session):
+                merge_batch(session, cached, batch_no, started)
         finally:
             cached.unpersist()
 
+    def merge_batch(session: SparkSession, cached: DataFrame, batch_no: int, started: dt.datetime) -> None:
+        known = [(n, t) for n, t in LANDING_FIELDS]
+        if tables.table_exists(session, silver_table):
+            known = list(dict.fromkeys(known + [(f.name, f.dataType.simpleString()) for f in session.table(silver_table).schema.fields if not is_metadata(f.name)]))
+        fields = _fields_with_new(read_numbered_lines(cached), known)
+        # Parsed once and kept: the merge below builds on these columns, and an unbroken
+        # plan would hand the optimizer the parser's expressions inlined many times over.
+        rows = _clean_parsed(cached, fields).persist(StorageLevel.MEMORY_AND_DISK)
+        w = Window.partitionBy("transaction_id").orderBy(*[F.col(c).desc() for c in LINE_ORDER])
+        latest = rows.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
+        bid = stream_batch_id(source_system, checkpoint, batch_no)
+        shaped = with_lineage(latest.drop(FILE_MTIME, "line_no"), started, source_system, bid)
+        shaped = shaped.select(*[n for n, _ in fields], "_bronze_ingested_at", SOURCE_FILE, "_bronze_source_system", BATCH_ID)
+        typed = add_silver_metadata(apply_types(shaped), run_time)
+        out = upsert(session, silver_table, typed, ["transaction_id"], check_duplicates=False)
+        merged["rows"] += out["inserted"] + out["updated"] + out["unchanged"]
+        rows.unpersist()
+
     run_available_now(files, checkpoint, handle)
     if tables.table_exists(spark, silver_table):
         spark.catalog.refreshTable(silver_table)
@@ -121,6 +144,10 @@ def first_seen(
     files = read_whole_files(spark, landing_path, stream=True, max_files_per_trigger=max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_no: int) -> None:
+        with lean_optimizer(batch.sparkSession):
+            emit_first(batch, batch_no)
+
+    def emit_first(batch: DataFrame, batch_no: int) -> None:
         session = batch.sparkSession
         rows = _clean_parsed(batch, LANDING_FIELDS)
         keyed = rows.where(F.col("transaction_id").isNotNull())
@@ -169,13 +196,14 @@ def monitor_quality(
     def handle(batch: DataFrame, batch_no: int) -> None:
         tables.create_table(batch, out_table)
 
-    query = (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(handle)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    with lean_optimizer(spark):
+        query = (
+            counts.writeStream.outputMode("complete")
+            .foreachBatch(handle)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
     query.awaitTermination()
     spark.catalog.refreshTable(out_table)
     return monitor_report(spark.table(out_table), rules)

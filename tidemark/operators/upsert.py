@@ -118,12 +118,15 @@ def upsert(
         source = source.withColumn(hash_col, row_hash(source))
     obs = Observation(f"upsert_{uuid.uuid4().hex[:8]}")
     if not tables.table_exists(spark, table):
-        if check_duplicates:
-            check_unique_keys(source, keys)
-        tables.create_table(
-            source.observe(obs, F.count(F.lit(1)).alias("inserted")), table, bucket_by=keys, num_buckets=num_buckets
-        )
-        return {"inserted": int(obs.get["inserted"]), "updated": 0, "unchanged": 0, "kept": 0}
+        with tables.writer_lock(table):
+            # Checked again under the lock: a concurrent first load may have created it.
+            if not tables.table_exists(spark, table):
+                if check_duplicates:
+                    check_unique_keys(source, keys)
+                tables.create_table(
+                    source.observe(obs, F.count(F.lit(1)).alias("inserted")), table, bucket_by=keys, num_buckets=num_buckets
+                )
+                return {"inserted": int(obs.get["inserted"]), "updated": 0, "unchanged": 0, "kept": 0}
     staged = None
     if stage_source:
         staged = f"{table}__src_{uuid.uuid4().hex[:10]}"
@@ -145,7 +148,7 @@ def upsert(
             except Exception as err:
                 # A swap by another writer either refuses ours or removes the files this
                 # attempt was reading; both mean: merge again against the new table.
-                conflict = isinstance(err, tables.ConcurrentChangeError) or tables.table_version(spark, table) != version
+                conflict = isinstance(err, tables.ConcurrentChangeError) or tables.read_versioned(spark, table)[0] != version
                 if not conflict or attempt + 1 == max_attempts:
                     raise
     finally:

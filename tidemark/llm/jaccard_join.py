@@ -112,8 +112,18 @@ def divide_skip(lists: list[list[int]], least: int, skip: Callable[[int], bool])
             yield member, count
 
 
+def _places(some: np.ndarray, elements: np.ndarray) -> list[int]:
+    """Where those of ``some`` that occur in the sorted ``elements`` stand there."""
+    at = np.searchsorted(elements, some)
+    at[at == len(elements)] = 0
+    return at[elements[at] == some].tolist() if len(elements) else []
+
+
 def links_within(sets: list[np.ndarray], like: Likeness) -> list[tuple[int, int]]:
-    """Links between like sets, as few as join all that are linked directly or through others."""
+    """Links between like sets, as few as join all that are linked directly or through others.
+
+    Elements of a single set are in no inverted list, since no search can meet them there.
+    """
     root = list(range(len(sets)))
 
     def find(i: int) -> int:
@@ -123,24 +133,26 @@ def links_within(sets: list[np.ndarray], like: Likeness) -> list[tuple[int, int]
         return i
 
     order = sorted(range(len(sets)), key=lambda i: len(sets[i]))
-    postings: dict[int, list[int]] = {}
+    elements, count = np.unique(np.concatenate(sets), return_counts=True)
+    elements = elements[count > 1]
+    postings: list[list[int]] = [[] for _ in elements]
     out = []
     for place, i in enumerate(order):
-        elements = sets[i].tolist()
-        lists = [x for x in map(postings.get, elements) if x]
-        least = like.least_common(len(elements))
-        if elements and len(lists) >= least:
+        size, held = len(sets[i]), _places(sets[i], elements)
+        least = like.least_common(size)
+        lists = [x for e in held if (x := postings[e])]
+        if size and len(lists) >= least:
             for other, common in divide_skip(lists, least, lambda x, i=i: find(i) == find(order[x])):
                 j = order[other]
-                if like.alike(len(elements), len(sets[j]), common):
+                if like.alike(size, len(sets[j]), common):
                     root[find(i)] = find(j)
                     out.append((i, j))
-        for e in elements:
-            postings.setdefault(e, []).append(place)
+        for e in held:
+            postings[e].append(place)
     return out
 
 
-def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, block_elements: int = 3_000_000) -> DataFrame:
+def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, block_elements: int = 2_000_000) -> DataFrame:
     """Group documents whose sets of ``width``-word stretches are alike, directly or through others.
 
     Two documents link when the intersection of their sets has at least ``percent`` hundredths

@@ -9,7 +9,8 @@ from tidemark.llm.common import WORD, bind, staged
 
 
 def _words(line: Column) -> Column:
-    return F.regexp_extract_all(line, F.lit(WORD), F.lit(0))
+    """The words between ASCII white space; ``line`` has no line feed."""
+    return F.array_remove(F.split(F.regexp_replace(line, r"[\x09\x0B-\x0D]", " "), " "), "")
 
 
 def _half_keys(words: Column) -> Column:
@@ -22,29 +23,32 @@ def _half_keys(words: Column) -> Column:
     def halves(size: Column) -> list[Column]:
         return [F.xxhash64(F.lit(0), F.slice(words, 1, size)), F.xxhash64(F.lit(1), F.slice(words, -size, size))]
 
-    n = F.size(words)
-    return F.array_distinct(F.array(*halves(F.floor(n / 2).cast("int")), *halves(F.floor((n + 1) / 2).cast("int"))))
+    half, odd = F.shiftright(F.size(words), 1), F.size(words) % 2 == 1
+    return F.when(odd, F.array(*halves(half), *halves(half + 1))).otherwise(F.array(*halves(half)))
 
 
 def deletion_keys(words: Column) -> Column:
     """Hashed variants of a line: without its i-th word for every i, and whole but parted before it.
 
-    Two lines share a variant exactly if one word changed, was added or left out between them.
-    A variant is the hashes of what stands before and after a place, which running hashes from
-    both ends give in one step each.
+    Two lines share a variant if one word changed, was added or left out between them. A
+    variant is the place i and the sum of the hashes of all neighbouring words, so that leaving
+    a word out takes two hashes from the line's sum and adds one.
     """
 
-    def running(w: Column) -> Column:
-        return F.aggregate(w, F.array(F.lit(7).cast("long")), lambda held, x: F.concat(held, F.array(F.xxhash64(F.element_at(held, -1), x))))
+    def pair(a: Column, b: Column) -> Column:
+        return F.shiftright(F.xxhash64(a, F.lit(1), b), 24)
 
-    def variants(ends: Column) -> Column:
-        before, after = ends["before"], ends["after"]
-        n = F.size(before) - 1
-        without = F.transform(F.sequence(F.lit(0), n - 1), lambda i: F.xxhash64(i, F.get(before, i), F.get(after, n - i - 1)))
-        parted = F.transform(F.sequence(F.lit(0), n), lambda i: F.xxhash64(i, F.get(before, i), F.get(after, n - i)))
-        return F.array_distinct(F.concat(without, parted))
+    def variants(w: Column, total: Column) -> Column:
+        before, after = (lambda i: F.get(w, i - 1)), (lambda i: F.get(w, i + 1))
+        without = F.transform(
+            w, lambda x, i: F.xxhash64(i, total - pair(before(i), x) - pair(x, after(i)) + pair(before(i), after(i)))
+        )
+        return F.array_distinct(F.concat(without, F.transform(F.sequence(F.lit(0), F.size(w)), lambda i: F.xxhash64(i, total))))
 
-    return bind(F.struct(running(words).alias("before"), running(F.reverse(words)).alias("after")), variants)
+    def total(w: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.size(w)), F.lit(0).cast("long"), lambda sum_, i: sum_ + pair(F.get(w, i - 1), F.get(w, i)))
+
+    return bind(words, lambda w: bind(total(w), lambda t: variants(w, t)))
 
 
 def word_edits(a: Column, b: Column) -> Column:
@@ -73,17 +77,17 @@ def repeated_lines(docs: DataFrame, words_per_edit: int = 10) -> DataFrame:
     lines = (
         docs.where("doc_id is not null and text is not null")
         .select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .where(F.col("line").rlike(WORD))
         .select("doc_id", "line_no", bind(_words(F.col("line")), lambda w: F.struct(
             F.xxhash64(w).alias("line"), F.size(w).alias("n"), F.when(F.size(w) >= words_per_edit, _half_keys(w)).alias("halves"),
         )).alias("x"))
         .select("doc_id", "line_no", "x.*")
+        .where("n > 0")
     )
     lines = staged(lines, "lines")
     here = F.struct("doc_id", "line_no")
-    first = staged(lines.groupBy("line", "n").agg(F.min(F.struct("doc_id", "line_no", "halves")).alias("first")), "first-lines")
+    first = staged(lines.groupBy("line", "n").agg(F.min(here).alias("first")), "first-lines")
 
-    halves = first.select("line", F.explode("first.halves").alias("half"))
+    halves = lines.select("line", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a <> b").select("half")
     wanted = first.join(halves.join(shared, "half", "left_semi").select("line").distinct(), "line", "left_semi")
     wanted = wanted.groupBy("first.doc_id").agg(F.collect_set("first.line_no").alias("_lines"))
@@ -93,21 +97,22 @@ def repeated_lines(docs: DataFrame, words_per_edit: int = 10) -> DataFrame:
         .select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"), "_lines")
         .where(F.array_contains("_lines", F.col("line_no")))
         .select(here.alias("at"), _words(F.col("line")).alias("words"))
+        .withColumn("variants", deletion_keys(F.col("words")))
     )
     candidates = staged(candidates, "near-lines")
 
-    variants = candidates.select("at", F.explode(deletion_keys(F.col("words"))).alias("variant"))
+    variants = candidates.select("at", F.explode("variants").alias("variant"))
     earliest = variants.groupBy("variant").agg(F.min("at").alias("kept"), F.max("at").alias("last")).where("kept < last").select("variant", "kept")
     pairs = variants.join(earliest, "variant").where("kept < at").select("at", "kept").distinct()
     other = candidates.select(F.col("at").alias("kept"), F.col("words").alias("kept_words"))
     near = (
-        pairs.join(candidates, "at")
+        pairs.join(candidates.select("at", "words"), "at")
         .join(other, "kept")
         .where(word_edits(F.col("words"), F.col("kept_words")) <= 1)
         .groupBy("at")
         .agg(F.min("kept").alias("near"))
     )
-    known = first.select("line", "n", F.struct("first.doc_id", "first.line_no").alias("first")).join(near, F.col("first") == F.col("at"), "left")
+    known = first.select("line", "n", "first").join(near, F.col("first") == F.col("at"), "left")
     kept = F.least("near", F.when(F.col("first") < here, F.col("first")))
     return (
         lines.join(known.select("line", "n", "first", "near"), ["line", "n"])

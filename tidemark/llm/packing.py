@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tidemark.llm.common import staged
-from tidemark.llm.tokens import WordTokenIds
+from tidemark.llm.tokens import word_token_ids
 
 
 def _queues(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
@@ -24,7 +24,7 @@ def _queues(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     end = np.asarray([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, task, before = WordTokenIds(shared.value), TaskContext.get().partitionId(), defaultdict(int)
+        words, task, before = word_token_ids(shared.value), TaskContext.get().partitionId(), defaultdict(int)
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)

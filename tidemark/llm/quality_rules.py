@@ -23,10 +23,11 @@ BOILERPLATE = (
 def line_passes(line: Column) -> Column:
     """Whether a line reads like prose: no menu, decoration or boilerplate, and a sentence's end unless it is short of one.
 
-    A line without an end mark passes only if it has five different words or more and half of its words are different.
+    A line without an end mark passes only if it has five different words or more, and either half
+    of its words are different or fifteen are.
     """
     words = F.regexp_extract_all(line, F.lit(WORD), F.lit(0))
-    plain = bind(words, lambda w: (F.size(F.array_distinct(w)) >= 5) & (2 * F.size(F.array_distinct(w)) >= F.size(w)))
+    plain = bind(words, lambda w: (F.size(F.array_distinct(w)) >= 5) & (2 * F.size(F.array_distinct(w)) >= F.least(F.size(w), F.lit(30))))
     return ~line.rlike(NAVIGATION) & ~line.rlike(DECORATION) & ~line.rlike(BOILERPLATE) & (line.rlike(SENTENCE_END) | plain)
 
 

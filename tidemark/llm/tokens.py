@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +48,12 @@ class WordTokenIds(dict):
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
+@lru_cache(1)
+def word_token_ids(tokenizer_json: str) -> WordTokenIds:
+    """The words already encoded stay known to later tasks of the same Python process."""
+    return WordTokenIds(tokenizer_json)
+
+
 def with_token_ids(docs: DataFrame, tokenizer_path: str, end_id: int | None = None, keep_ids: bool = True) -> DataFrame:
     """Replace ``text`` by ``n_tokens`` and, if wanted, ``ids`` (binary, little-endian 32-bit integers).
 
@@ -59,7 +66,7 @@ def with_token_ids(docs: DataFrame, tokenizer_path: str, end_id: int | None = No
     end = b"" if end_id is None else np.asarray([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokenIds(shared.value)
+        words = word_token_ids(shared.value)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
@@ -68,7 +75,5 @@ def with_token_ids(docs: DataFrame, tokenizer_path: str, end_id: int | None = No
                 yield pa.RecordBatch.from_arrays(columns + [pa.array(ids, pa.binary())] * keep_ids, names)
 
     names = [*kept, "n_tokens", *["ids"] * keep_ids]
-    fields = [docs.schema[c] for c in kept]
     schema = docs.select(*kept, F.lit(0).cast("long").alias("n_tokens"), *[F.lit(b"").alias("ids")] * keep_ids).schema
-    assert len(fields) + 1 + keep_ids == len(schema)
     return docs.select(*kept, "text").mapInArrow(encode, schema)

@@ -80,5 +80,7 @@ def test_stream_to_silver_keeps_latest_line_per_id(spark, tmp_path):
     got = sorted((r["transaction_id"] or "", r["amount"], r["status"]) for r in spark.table(table).collect())
     assert got == [("", 3.0, None), ("t1", 1.0, "approved"), ("t2", 2.5, "approved")]
     before = spark.table(table).select("transaction_id", "_silver_hash").collect()
+    for name in ("1", ".1.crc"):  # as if the stream had stopped before it committed the last micro-batch
+        (tmp_path / "cp" / "commits" / name).unlink(missing_ok=True)
     stream_to_silver(spark, table, str(land), cp, run_time, max_files_per_trigger=1)
     assert sorted(map(tuple, spark.table(table).select("transaction_id", "_silver_hash").collect()), key=str) == sorted(map(tuple, before), key=str)

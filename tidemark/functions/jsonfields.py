@@ -25,7 +25,8 @@ def _kind_sql(var: str) -> str:
     """SQL for the JSON kind of a VARIANT value: integral, fractional, string, boolean, null, object, array."""
     s = f"schema_of_variant({var})"
     return (
-        f"CASE WHEN {s} = 'BIGINT' OR {s} RLIKE '^DECIMAL\\\\([0-9]+,0\\\\)$' THEN 'integral' "
+        # 5.0 is a decimal without scale, and so is an integer too long for BIGINT
+        f"CASE WHEN {s} = 'BIGINT' OR {s} RLIKE '^DECIMAL\\\\((19|[23][0-9]),0\\\\)$' THEN 'integral' "
         f"WHEN {s} = 'DOUBLE' OR {s} LIKE 'DECIMAL%' OR {s} = 'FLOAT' THEN 'fractional' "
         f"WHEN {s} = 'STRING' THEN 'string' WHEN {s} = 'BOOLEAN' THEN 'boolean' "
         f"WHEN {s} = 'VOID' THEN 'null' WHEN {s} LIKE 'OBJECT%' THEN 'object' "

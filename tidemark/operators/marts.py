@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.timetext import event_day
-from tidemark.sources.tables import bounded_broadcast
 
 # Output columns of the category summary, in order.
 SUMMARY_MEASURES = [
@@ -46,21 +45,21 @@ def category_summary(silver: DataFrame) -> DataFrame:
     return value_summary(silver, ["category"])
 
 
-def enrich_orders(orders: DataFrame, products: DataFrame, max_broadcast_rows: int = 2_000_000) -> DataFrame:
+def enrich_orders(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Left join order lines to every product row with the same id.
 
-    The product dimension is broadcast only after its size is checked; beyond the bound
-    the join is shuffled and adaptive execution splits skewed popular products.
+    Adaptive execution broadcasts the product dimension if its measured size allows, and
+    otherwise shuffles the join and splits skewed popular products.
     """
     dim = products.select("product_id", "product_name", "product_category", "list_price").where(
         F.col("product_id").isNotNull()
     )
-    return orders.join(bounded_broadcast(dim, max_broadcast_rows), "product_id", "left").select(
+    return orders.join(dim, "product_id", "left").select(
         *orders.columns, "product_name", "product_category", "list_price"
     )
 
 
-def daily_revenue(orders: DataFrame, products: DataFrame, max_broadcast_rows: int = 2_000_000) -> DataFrame:
+def daily_revenue(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue, line count, average line value and units per day, product category and region."""
     enriched = enrich_orders(
         orders.select("order_id", "product_id", "order_date", "region", "total_amount", "quantity"),

@@ -8,6 +8,7 @@ replaying a micro-batch after a failure adds nothing.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,21 +66,28 @@ def declared_fields(spark: SparkSession, table: str) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in tables.table_schema(spark, table).fields if not is_metadata(f.name)]
 
 
+def unclaimed_fields(fields: Iterable[tuple[str, str]], taken: set[str]) -> list[tuple[str, str]]:
+    """The first field of each name, ignoring case, that is not among the lower-case names ``taken``."""
+    new: dict[str, tuple[str, str]] = {}
+    for name, kind in fields:
+        if name.lower() not in taken:
+            new.setdefault(name.lower(), (name, kind))
+    return list(new.values())
+
+
 def grow_schema(spark: SparkSession, table: str, lines: DataFrame) -> list[tuple[str, str]]:
     """Add fields seen in ``lines`` but absent from the table as nullable columns; returns all fields.
 
+    Column names ignore case, so a field that differs from a column, or from another new field,
+    in case only gets no column; its values are rescued.
     Only the distinct new field names and their inferred types reach the driver.
     """
     schema = tables.table_schema(spark, table)
     known = [(f.name, f.dataType.simpleString()) for f in schema.fields if not is_metadata(f.name)]
-    names = {n for n, _ in known}
-    metadata = {f.name for f in schema.fields}
+    taken = {f.name.lower() for f in schema.fields}
     inferred = infer_field_types(lines.select("line")).where(F.col("rows_present") > 0)
-    new = [
-        (r["field"], r["spark_type"])
-        for r in inferred.where(~F.col("field").isin(list(names | metadata) or [""])).orderBy("field").collect()
-        if r["field"] not in names and r["field"] not in metadata
-    ]
+    found = inferred.where(~F.lower("field").isin(list(taken))).orderBy(F.desc("rows_present"), "field").collect()
+    new = unclaimed_fields(((r["field"], r["spark_type"]) for r in found), taken)
     tables.add_columns(spark, table, new)
     return known + new
 
@@ -128,7 +136,7 @@ def ingest_batch(
     load_time = load_time or dt.datetime.now(dt.timezone.utc)
     if not tables.table_exists(spark, table):
         create_bronze(spark, table)
-    lines = read_lines(spark, landing_path).select("line", SOURCE_FILE)
     with tables.load_in_flight(table, load_time):
+        lines = read_lines(spark, landing_path).select("line", SOURCE_FILE)
         rows = bronze_rows(spark, table, lines, load_time, source_system, batch_id_for(source_system, load_time), evolve)
         return tables.append(spark, rows, table, evolve)

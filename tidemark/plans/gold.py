@@ -23,6 +23,8 @@ def build_category_gold(spark: SparkSession, silver: DataFrame, gold_table: str,
 
 def compact_clustered(spark: SparkSession, table: str, column: str, n_files: int) -> DataFrame:
     """Rewrite an unpartitioned table into at most ``n_files`` files with disjoint ``column`` ranges."""
+    if tables.partition_columns(spark, table):
+        raise ValueError(f"{table} is partitioned; rewriting it this way would lose its partitions")
     tables.replace_via_stage(spark, clustered(spark.table(table), column, n_files), table)
     return spark.table(table)
 
@@ -44,7 +46,7 @@ def build_daily_revenue_gold(spark: SparkSession, orders: DataFrame, products: D
 def refresh_daily_revenue(spark: SparkSession, table: str, orders: DataFrame, products: DataFrame, new_lines: DataFrame) -> DataFrame:
     """Recompute and replace only the date partitions that ``new_lines`` touch."""
     dates = new_lines.select("order_date").distinct()
-    touched = orders.join(tables.bounded_broadcast(dates, 100_000), "order_date", "left_semi")
+    touched = orders.join(dates, "order_date", "left_semi")
     daily = marts.daily_revenue(touched, products)
     cols = tables.table_schema(spark, table).fieldNames()
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")

@@ -84,11 +84,11 @@ ORDERS_FEED_FROM = dt.date(2025, 11, 24)
 
 
 def order_line_state(lines: DataFrame) -> DataFrame:
-    """Current state per (order_id, product_id): date and region of its rows, summed amount and quantity."""
+    """Current state per (order_id, product_id): date and region of its rows, exactly summed amount and quantity."""
     return lines.groupBy("order_id", "product_id").agg(
         F.max("order_date").alias("order_date"),
         F.max("region").alias("region"),
-        F.sum("total_amount").alias("total_amount"),
+        F.sum(F.col("total_amount").cast("decimal(20,4)")).cast("double").alias("total_amount"),
         F.sum("quantity").alias("quantity"),
     )
 

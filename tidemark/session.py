@@ -15,10 +15,6 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.bucketing.enabled": "true",
-    # The landing parser projects many aliased expressions over one VARIANT; inferring
-    # constraints across them costs the optimizer minutes once a plan builds on the parse
-    # (streams do), while the filters it would infer are not needed by these jobs.
-    "spark.sql.constraintPropagation.enabled": "false",
 }
 
 

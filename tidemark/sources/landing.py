@@ -16,11 +16,14 @@ from tidemark.schema import CORRUPT, LANDING_FIELDS, RESCUED, SOURCE_FILE, ddl
 
 FILE_MTIME = "_file_modified_at"
 
+# A file stream otherwise passes over files that are a week older than the newest one it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 def read_lines(spark: SparkSession, path: str, stream: bool = False, max_files_per_trigger: int | None = None) -> DataFrame:
     """Non-blank lines of every file under ``path``: ``line``, ``_bronze_source_file``, ``_file_modified_at``."""
     reader = spark.readStream if stream else spark.read
-    reader = reader.format("text").option("recursiveFileLookup", "true")
+    reader = reader.format("text").option("recursiveFileLookup", "true").options(**ANY_FILE_AGE if stream else {})
     if stream and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     raw = reader.load(path)
@@ -43,7 +46,7 @@ def read_numbered_lines(df_files: DataFrame) -> DataFrame:
 def read_whole_files(spark: SparkSession, path: str, stream: bool = False, max_files_per_trigger: int | None = None) -> DataFrame:
     """One row per file: ``value`` (whole text), ``_bronze_source_file``, ``_file_modified_at``."""
     reader = spark.readStream if stream else spark.read
-    reader = reader.format("text").option("recursiveFileLookup", "true").option("wholetext", "true")
+    reader = reader.format("text").option("recursiveFileLookup", "true").option("wholetext", "true").options(**ANY_FILE_AGE if stream else {})
     if stream and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(path).select(

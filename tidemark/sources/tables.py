@@ -250,13 +250,3 @@ def earliest_load_in_flight(table: str) -> object | None:
     with _in_flight_guard:
         running = list(_in_flight.get(table.lower(), []))
     return min(running) if running else None
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Hint a broadcast only after checking the side holds at most ``max_rows`` rows.
-
-    Larger inputs are returned unhinted, so the planner falls back to a shuffled join
-    (with adaptive skew splitting). The check costs one count of the small side.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

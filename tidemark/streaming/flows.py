@@ -19,7 +19,7 @@ from tidemark.functions.timetext import arrival_day
 from tidemark.operators import quality as q
 from tidemark.operators.cleanse import add_silver_metadata, apply_types
 from tidemark.operators.upsert import upsert
-from tidemark.plans.bronze import with_lineage
+from tidemark.plans.bronze import with_lineage, unclaimed_fields
 from tidemark.schema import (
     BATCH_ID,
     CORRUPT,
@@ -63,10 +63,9 @@ def _clean_parsed(batch: DataFrame, fields: list[tuple[str, str]]) -> DataFrame:
 
 
 def _fields_with_new(batch_lines: DataFrame, known: list[tuple[str, str]]) -> list[tuple[str, str]]:
-    names = {n for n, _ in known}
     inferred = infer_field_types(batch_lines.select("line")).where(F.col("rows_present") > 0)
-    new = [(r["field"], r["spark_type"]) for r in inferred.orderBy("field").collect() if r["field"] not in names and not is_metadata(r["field"])]
-    return known + new
+    found = [(r["field"], r["spark_type"]) for r in inferred.orderBy("field").collect() if not is_metadata(r["field"])]
+    return known + unclaimed_fields(found, {n.lower() for n, _ in known})
 
 
 def stream_to_silver(
@@ -116,6 +115,11 @@ def stream_to_silver(
         shaped = with_lineage(latest.drop(FILE_MTIME, "line_no"), started, source_system, bid)
         shaped = shaped.select(*[n for n, _ in fields], "_bronze_ingested_at", SOURCE_FILE, "_bronze_source_system", BATCH_ID)
         typed = add_silver_metadata(apply_types(shaped), run_time)
+        if tables.table_exists(session, silver_table):
+            # Rows without an id match nothing, so a replayed micro-batch must not add its own again.
+            mine = session.table(silver_table).where(F.col("transaction_id").isNull() & (F.col(BATCH_ID) == bid))
+            if not mine.isEmpty():
+                typed = typed.where(F.col("transaction_id").isNotNull())
         out = upsert(session, silver_table, typed, ["transaction_id"], check_duplicates=False)
         merged["rows"] += out["inserted"] + out["updated"] + out["unchanged"]
         rows.unpersist()

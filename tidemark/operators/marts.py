@@ -64,7 +64,6 @@ def daily_revenue(orders: DataFrame, products: DataFrame) -> DataFrame:
     enriched = enrich_orders(
         orders.select("order_id", "product_id", "order_date", "region", "total_amount", "quantity"),
         products,
-        max_broadcast_rows,
     )
     return enriched.groupBy("order_date", "product_category", "region").agg(
         F.sum("total_amount").alias("revenue"),

@@ -18,28 +18,44 @@ def default_tokenizer() -> str:
 
 
 class WordTokenIds(dict):
-    """Token ids of single words as little-endian 32-bit integers, remembered for up to ``limit`` words.
+    """Token ids of single words as little-endian 32-bit integers, remembered for up to twice ``limit`` words.
 
-    Text repeats its words, so a document costs one lookup a word. That is exact for tokenizers
-    that drop white space and never join words across it, which the constructor tries out.
+    Text repeats its words, so most of a document costs one lookup a word. That is exact for
+    tokenizers that drop white space and case and join neither words nor letters and marks,
+    which the constructor tries out. When the memory is full, words not seen since it last was
+    are forgotten.
     """
 
-    def __init__(self, tokenizer_json: str, limit: int = 300_000):
+    def __init__(self, tokenizer_json: str, limit: int = 400_000):
         from tokenizers import Tokenizer
 
         super().__init__()
-        self.limit = limit
+        self.limit, self.older = limit, {}
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        if self._ids("Some words,\n 12 more") != b"".join(map(self._ids, ("Some", "words,", "12", "more"))):
-            raise ValueError("this tokenizer joins words across white space")
+        parts = [self._plain("some"), self._plain("words"), *map(self._ids, (",", "12", "more", "!!"))]
+        if self._ids("Some words,\n 12 more!!") != b"".join(parts):
+            raise ValueError("this tokenizer joins words with others, or with marks, or minds their case")
 
     def _ids(self, text: str) -> bytes:
         return np.asarray(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def _plain(self, word: str) -> bytes:
+        """Ids of a word of a-z, which is one piece as it stands and needs the vocabulary only."""
+        return np.asarray([t.id for t in self.tokenizer.model.tokenize(word)], "<u4").tobytes()
+
     def __missing__(self, word: str) -> bytes:
+        ids = self.older.get(word)
+        if ids is None:
+            core = word.rstrip(".,!?")
+            if core != word and core[-1:].isalpha():
+                ids = self[core] + self[word[len(core) :]]
+            elif word.isascii() and word.isalpha():
+                ids = self._plain(word) if word.islower() else self[word.lower()]
+            else:
+                ids = self._ids(word)
         if len(self) >= self.limit:
+            self.older = dict(self)
             self.clear()
-        ids = self._ids(word)
         if len(word) < 64:
             self[word] = ids
         return ids

@@ -60,6 +60,34 @@ def test_new_fields_get_a_fitting_column_and_others_are_rescued(spark, db, tmp_p
     assert "Score" in rows["b"]["_rescued_data"]
 
 
+@pytest.mark.parametrize("stream", [False, True])
+@pytest.mark.parametrize("file_format", ["csv", "parquet", "orc"])
+def test_files_with_columns_land_with_lineage(spark, db, tmp_path, file_format, stream):
+    table, land = f"{db}.bronze", str(tmp_path / "land")
+    rows = spark.createDataFrame([("a", "5.50", 7), ("b", "much", None), (None, None, 9)], "transaction_id string, Amount string, score long")
+    rows.coalesce(1).write.format(file_format).option("header", True).save(land)
+    if stream:
+        load = lambda: ingest_stream(spark, table, land, str(tmp_path / "cp"), file_format=file_format).rows
+        assert (load(), load()) == (3, 0)
+    else:
+        load = lambda **more: ingest_batch(spark, table, land, dt.datetime(2025, 12, 1, tzinfo=UTC), file_format=file_format, **more)
+        assert (load(), load(), spark.table(table).count(), load(overwrite=True)) == (3, 3, 6, 3)
+    found = {r["transaction_id"]: r for r in spark.table(table).collect()}
+    assert spark.table(table).count() == len(found) == 3
+    assert found["a"]["amount"] == 5.5 and found["a"]["_rescued_data"] is None and int(found["a"]["score"]) == 7
+    assert found["b"]["amount"] is None and found["b"]["_rescued_data"] == '{"Amount":"much"}'
+    assert all(r["_bronze_source_file"].endswith(file_format) and r["_bronze_batch_id"] and r["_corrupt_record"] is None for r in found.values())
+
+
+def test_numbers_that_a_field_cannot_hold_are_rescued(spark, db, tmp_path):
+    table = f"{db}.bronze"
+    for day, value in enumerate(["7L", "7.5d"]):
+        spark.sql(f"SELECT 't{day}' AS transaction_id, {value} AS score").write.parquet(str(tmp_path / f"land{day}"))
+        ingest_batch(spark, table, str(tmp_path / f"land{day}"), dt.datetime(2025, 12, 1 + day, tzinfo=UTC), file_format="parquet")
+    found = {r["transaction_id"]: (r["score"], r["_rescued_data"]) for r in spark.table(table).collect()}
+    assert found == {"t0": (7, None), "t1": (None, '{"score":7.5}')}
+
+
 def test_partitioned_table_is_not_compacted(spark, db):
     spark.range(3).selectExpr("id", "id % 2 as p").write.partitionBy("p").saveAsTable(f"{db}.parted")
     with pytest.raises(ValueError, match="partitioned"):

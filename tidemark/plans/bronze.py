@@ -18,15 +18,17 @@ from tidemark.schema import (
     BATCH_ID,
     BRONZE_ERRORS,
     BRONZE_FIELDS,
+    CORRUPT,
     DEFAULT_SOURCE_SYSTEM,
     INGESTED_AT,
+    RESCUED,
     SOURCE_FILE,
     SOURCE_SYSTEM,
     ddl,
     is_metadata,
 )
 from tidemark.sources import tables
-from tidemark.sources.landing import read_lines
+from tidemark.sources.landing import read_lines, read_rows
 
 
 def batch_id_for(source_system: str, load_time: dt.datetime) -> str:
@@ -119,6 +121,47 @@ def bronze_rows(
     return with_lineage(parsed.select(*cols), load_time, source_system, batch_id)
 
 
+def bronze_columns(
+    spark: SparkSession,
+    table: str,
+    rows: DataFrame,
+    load_time: dt.datetime,
+    source_system: str,
+    batch_id: str | None,
+    evolve: bool = True,
+) -> DataFrame:
+    """Fit ``rows`` of files that have columns to the table's fields and add lineage.
+
+    Column names ignore case. New columns are added to the table when ``evolve``. Values that a
+    field's type cannot hold, and columns without a field, go to ``_rescued_data`` as JSON.
+    """
+    given = {f.name.lower(): f for f in rows.schema.fields if f.name not in (SOURCE_FILE, CORRUPT)}
+    fields = declared_fields(spark, table)
+    if evolve:
+        taken = {f.name.lower() for f in tables.table_schema(spark, table).fields}
+        new = unclaimed_fields(((f.name, f.dataType.simpleString()) for f in given.values()), taken)
+        tables.add_columns(spark, table, new)
+        fields = fields + new
+    columns, rescued = [], []
+    for name, kind in fields:
+        found = given.pop(name.lower(), None)
+        if found is None:
+            columns.append(F.lit(None).cast(kind).alias(name))
+            continue
+        value = F.col(f"`{found.name}`")
+        held = value if found.dataType.simpleString() == kind else value.try_cast(kind)
+        misfit = value.isNotNull() & held.isNull()
+        if kind != "string" and found.dataType.simpleString() not in ("string", kind):
+            misfit = misfit | (held.try_cast(found.dataType) != value)
+        columns.append(F.when(~misfit, held).alias(name))
+        rescued.append(F.when(misfit, value).alias(found.name))
+    rescued += [F.col(f"`{f.name}`") for f in given.values()]
+    left_over = F.nullif(F.to_json(F.struct(*rescued)), F.lit("{}")) if rescued else F.lit(None).cast("string")
+    corrupt = F.col(CORRUPT) if CORRUPT in rows.columns else F.lit(None).cast("string")
+    fitted = rows.select(*columns, SOURCE_FILE, corrupt.alias(CORRUPT), left_over.alias(RESCUED))
+    return with_lineage(fitted, load_time, source_system, batch_id)
+
+
 def ingest_batch(
     spark: SparkSession,
     table: str,
@@ -126,10 +169,13 @@ def ingest_batch(
     load_time: dt.datetime | None = None,
     source_system: str = DEFAULT_SOURCE_SYSTEM,
     evolve: bool = True,
+    file_format: str = "json",
+    overwrite: bool = False,
 ) -> int:
-    """Load every line-delimited JSON file under ``landing_path`` into bronze; returns appended rows.
+    """Load every file under ``landing_path`` into bronze; returns the rows written.
 
-    One scan infers new fields, one job parses, writes and counts the rows. While it runs
+    ``file_format`` is json (an object on each line), csv, parquet or orc. With ``overwrite``
+    the new rows replace all earlier ones. For JSON, one scan infers new fields, one job parses, writes and counts the rows. While it runs
     the load is registered as in flight, so a silver run in this application does not
     move its mark past rows that are still being written.
     """
@@ -137,6 +183,11 @@ def ingest_batch(
     if not tables.table_exists(spark, table):
         create_bronze(spark, table)
     with tables.load_in_flight(table, load_time):
-        lines = read_lines(spark, landing_path).select("line", SOURCE_FILE)
-        rows = bronze_rows(spark, table, lines, load_time, source_system, batch_id_for(source_system, load_time), evolve)
-        return tables.append(spark, rows, table, evolve)
+        batch_id = batch_id_for(source_system, load_time)
+        if file_format == "json":
+            lines = read_lines(spark, landing_path).select("line", SOURCE_FILE)
+            rows = bronze_rows(spark, table, lines, load_time, source_system, batch_id, evolve)
+        else:
+            landed = read_rows(spark, landing_path, file_format)
+            rows = bronze_columns(spark, table, landed, load_time, source_system, batch_id, evolve)
+        return tables.append(spark, rows, table, evolve, overwrite)

@@ -19,6 +19,8 @@ FILE_MTIME = "_file_modified_at"
 # A file stream otherwise passes over files that are a week older than the newest one it has seen.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
+CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "mode": "PERMISSIVE"}
+
 
 def read_lines(spark: SparkSession, path: str, stream: bool = False, max_files_per_trigger: int | None = None) -> DataFrame:
     """Non-blank lines of every file under ``path``: ``line``, ``_bronze_source_file``, ``_file_modified_at``."""
@@ -99,7 +101,7 @@ def read_files(
         return read_json_documents(spark, path, _fields_from_ddl(schema) if schema else None)
     opts = {"recursiveFileLookup": "true"} if fmt not in ("parquet", "orc") else {}
     if fmt == "csv":
-        opts.update({"header": "true", "multiLine": "true", "escape": '"', "mode": "PERMISSIVE"})
+        opts.update(CSV_OPTIONS)
     opts.update(options or {})
     reader = spark.read.format(fmt).options(**opts)
     if schema:
@@ -110,6 +112,34 @@ def read_files(
     return df.withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
 
 
+def read_rows(
+    spark: SparkSession,
+    path: str,
+    file_format: str,
+    stream: bool = False,
+    max_files_per_trigger: int | None = None,
+    options: dict[str, str] | None = None,
+) -> DataFrame:
+    """Rows of every CSV, Parquet or ORC file under ``path`` with ``_bronze_source_file``, as a batch or a stream.
+
+    The columns are those that the files have when the read starts, so there must be a file.
+    CSV values stay text, rows that do not fit the header are kept in ``_corrupt_record``, and a
+    file with another header than the first fails the read rather than fill wrong columns.
+    """
+    csv = file_format.lower() == "csv"
+    opts = {"recursiveFileLookup": "true", **(CSV_OPTIONS if csv else {"mergeSchema": "true"}), **(options or {})}
+    schema = spark.read.format(file_format).options(**opts).load(path).schema
+    if csv:
+        schema = schema.add(CORRUPT, "string")
+        opts["enforceSchema"] = "false"
+    reader = (spark.readStream if stream else spark.read).format(file_format).schema(schema).options(**opts)
+    if stream:
+        reader = reader.options(**ANY_FILE_AGE)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.load(path).withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
+
+
 def _fields_from_ddl(schema: str) -> list[tuple[str, str]]:
     from pyspark.sql.types import StructType
 
@@ -117,4 +147,4 @@ def _fields_from_ddl(schema: str) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in st.fields]
 
 
-__all__ = ["read_lines", "read_whole_files", "read_numbered_lines", "parse_lines", "read_json_documents", "read_files", "CORRUPT", "RESCUED", "ddl"]
+__all__ = ["read_lines", "read_whole_files", "read_numbered_lines", "parse_lines", "read_json_documents", "read_files", "read_rows", "CORRUPT", "RESCUED", "ddl"]

@@ -122,14 +122,17 @@ def create_table(
     w.saveAsTable(table)
 
 
-def append(spark: SparkSession, df: DataFrame, table: str, evolve: bool = True) -> int:
-    """Append ``df`` (creating the table if absent) and return the rows written, in one job."""
+def append(spark: SparkSession, df: DataFrame, table: str, evolve: bool = True, overwrite: bool = False) -> int:
+    """Append ``df`` (creating the table if absent) and return the rows written, in one job.
+
+    With ``overwrite`` the rows replace all that the table holds; its columns stay.
+    """
     obs = Observation(f"append_{uuid.uuid4().hex[:8]}")
     if not table_exists(spark, table):
         create_table(df.observe(obs, F.count(F.lit(1)).alias("rows")), table)
         return int(obs.get["rows"])
     aligned = align_to_table(spark, df, table, evolve).observe(obs, F.count(F.lit(1)).alias("rows"))
-    aligned.write.insertInto(table, overwrite=False)
+    aligned.write.insertInto(table, overwrite=overwrite)
     return int(obs.get["rows"])
 
 

@@ -86,6 +86,30 @@ def test_similar_groups_equal_brute_force(docs, rows, width, percent, block):
     assert got == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+@pytest.mark.parametrize("copies", [(90, 90, 90), (250, 20, 5), (1, 1, 0)])
+@pytest.mark.parametrize("percent", [60, 80, 90])
+def test_crowds_of_near_copies_lose_no_link(copies, percent):
+    """Near copies of three invented sets that overlap, many of them close to the threshold."""
+    rng, like = random.Random(5), jaccard_join.Likeness(percent)
+    sets = [np.empty(0, np.uint64)]
+    for base, n in enumerate(copies):
+        for _ in range(n):
+            kept = set(range(base * 30, base * 30 + 60)) - set(rng.sample(range(base * 30, base * 30 + 60), rng.randrange(16)))
+            sets.append(np.array(sorted(kept | set(rng.sample(range(1000, 1400), rng.randrange(9)))), np.uint64))
+    pairs = [(i, j) for i in range(len(sets)) for j in range(i) if len(sets[j]) and like.alike(len(sets[i]), len(sets[j]), len(np.intersect1d(sets[i], sets[j])))]
+
+    def grouped(links):
+        group = list(range(len(sets)))
+        for i, j in links:
+            low, high = sorted((group[i], group[j]))
+            group = [low if g == high else g for g in group]
+        return group
+
+    found = jaccard_join.links_within(sets, like)
+    assert {(max(x), min(x)) for x in found} <= set(pairs)
+    assert grouped(found) == grouped(pairs)
+
+
 def test_no_groups_without_documents(empty):
     assert jaccard_join.similar_groups(empty).count() == 0
 

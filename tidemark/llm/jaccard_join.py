@@ -112,19 +112,17 @@ def divide_skip(lists: list[list[int]], least: int, skip: Callable[[int], bool])
             yield member, count
 
 
-def _places(some: np.ndarray, elements: np.ndarray) -> list[int]:
-    """Where those of ``some`` that occur in the sorted ``elements`` stand there."""
-    at = np.searchsorted(elements, some)
-    at[at == len(elements)] = 0
-    return at[elements[at] == some].tolist() if len(elements) else []
-
-
 def links_within(sets: list[np.ndarray], like: Likeness) -> list[tuple[int, int]]:
     """Links between like sets, as few as join all that are linked directly or through others.
 
-    Elements of a single set are in no inverted list, since no search can meet them there.
+    The usual set has the elements of more than half of the sets, and each set is held as its
+    departures from it: what it has besides, and what it lacks. Thousands of near copies then
+    have short inverted lists, since what they all share is in none. Two sets differ in as many
+    elements as their departures do. If those are few enough, the sets are alike without a
+    search; all others that are alike have a departure in common, or as many as the search asks for.
     """
     root = list(range(len(sets)))
+    out: list[tuple[int, int]] = []
 
     def find(i: int) -> int:
         while root[i] != i:
@@ -132,23 +130,39 @@ def links_within(sets: list[np.ndarray], like: Likeness) -> list[tuple[int, int]
             i = root[i]
         return i
 
-    order = sorted(range(len(sets)), key=lambda i: len(sets[i]))
-    elements, count = np.unique(np.concatenate(sets), return_counts=True)
-    elements = elements[count > 1]
+    def link(i: int, j: int) -> None:
+        if find(i) != find(j):
+            root[find(i)] = find(j)
+            out.append((i, j))
+
+    elements, at, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    usual = np.flatnonzero(2 * count > len(sets))
+    departures = [np.setxor1d(x, usual, assume_unique=True) for x in np.split(at, np.cumsum([len(s) for s in sets])[:-1])]
     postings: list[list[int]] = [[] for _ in elements]
-    out = []
+    order = sorted((i for i in range(len(sets)) if len(sets[i])), key=lambda i: len(departures[i]))
+    # By number of departures and size: one earlier set of each group that still stands alone.
+    earlier: dict[int, dict[int, list[int]]] = {}
     for place, i in enumerate(order):
-        size, held = len(sets[i]), _places(sets[i], elements)
-        least = like.least_common(size)
-        lists = [x for e in held if (x := postings[e])]
-        if size and len(lists) >= least:
-            for other, common in divide_skip(lists, least, lambda x, i=i: find(i) == find(order[x])):
+        size, away = len(sets[i]), len(departures[i])
+        most = like.largest(size) - size
+        for other_away, by_size in earlier.items():
+            if away + other_away > most:
+                break
+            for other_size, others in by_size.items():
+                if like.alike(size, other_size, (size + other_size - away - other_away) // 2):
+                    for j in others:
+                        link(i, j)
+                    del others[1:]
+        held = departures[i][count[departures[i]] > 1].tolist()
+        lists, least = [x for e in held if (x := postings[e])], max(1, away - most)
+        if len(lists) >= least:
+            for other, both in divide_skip(lists, least, lambda x, i=i: find(i) == find(order[x])):
                 j = order[other]
-                if like.alike(size, len(sets[j]), common):
-                    root[find(i)] = find(j)
-                    out.append((i, j))
+                if like.alike(size, len(sets[j]), (size + len(sets[j]) - away - len(departures[j])) // 2 + both):
+                    link(i, j)
         for e in held:
             postings[e].append(place)
+        earlier.setdefault(away, {}).setdefault(size, []).append(i)
     return out
 
 

@@ -16,14 +16,18 @@ SCHEMA = "doc_id long, text string, lang string, source string, shard string, si
 WORDS = "the river bends past old mills where people sold grain cloth and paper before roads came through valley towns".split()
 
 
+#: Invented lines: the second has the word pairs of the first in another order, the third is one word from the second.
+REORDERED = ["w1 w2 w3 w4 w5 w6 a B a C a D", "w1 w2 w3 w4 w5 w6 a C a B a D", "w1 w2 Q w4 w5 w6 a C a B a D"]
+
+
 def made_up_texts() -> list[str | None]:
-    """Plain and near copies, repeated lines, odd white space, and empty, null and very long texts."""
+    """Plain and near copies, repeated and reordered lines, odd white space, and empty, null and very long texts."""
     rng = random.Random(4)
     base = [" ".join(rng.choices(WORDS, k=rng.randint(12, 60))) + "." for _ in range(40)]
     near = [re.sub(r"^\S+", "Elsewhere", t) for t in base[:10]]
     lines = ["\n".join(rng.sample(base, 3)) for _ in range(15)]
     odd = [None, None, "", " \t\n ", "one", "ONE", "é 漢字  x", "1234 !!", "a\x0bb\rc", " ".join(rng.choices(WORDS, k=9000))]
-    return base + near + lines + odd + base[:5] * 6
+    return base + near + lines + odd + base[:5] * 6 + REORDERED
 
 
 @pytest.fixture(scope="module")
@@ -145,6 +149,15 @@ def test_interactions_equal_the_sum_over_pairs():
     assert np.isclose(quality_model.interaction_score(0.5, linear, factors, at, x), 0.5 + linear[at] @ x + pairs)
 
 
+def test_shares_of_letters_and_digits_count_the_whole_text():
+    """Capitals and digits stand at every seventh place of one invented text, and beside it in the other."""
+    for text in ("Éabcdef" * 20, "aÉbcdef" * 20, "7abcdeF" * 20, "a7Fbcde" * 20, "ÀÉ漢 1", ""):
+        raw = text.encode()
+        upper, lower = sum(map(str.isupper, text)), sum(map(str.islower, text))
+        found = quality_model._statistics(text, raw, raw.split(), len(set(raw.split())))
+        assert found[1] == upper / max(1, upper + lower) and found[7] == sum(map(str.isdecimal, text)) / max(1, len(raw))
+
+
 def test_model_learns_quality_and_scores_every_text(spark, docs, empty):
     """Prose is good and the same words shouted are bad, by decree of this test."""
     rng = random.Random(2)

@@ -27,28 +27,32 @@ def _half_keys(words: Column) -> Column:
     return F.when(odd, F.array(*halves(half), *halves(half + 1))).otherwise(F.array(*halves(half)))
 
 
+def _running_xor(values: Column) -> Column:
+    """Each value combined by exclusive or with all before it, in as many steps as the array's length has bits."""
+    steps = F.filter(F.array(*[F.lit(1 << k) for k in range(31)]), lambda step: step < F.size(values))
+    return F.aggregate(steps, values, lambda held, step: F.transform(held, lambda x, i: x.bitwiseXOR(F.coalesce(F.get(held, i - step), F.lit(0)))))
+
+
 def deletion_keys(words: Column) -> Column:
     """Hashed variants of a line: without its i-th word for every i, and whole but parted before it.
 
-    Two lines share a variant if one word changed, was added or left out between them. A
-    variant is the place i and the sum of the hashes of all neighbouring words, so that leaving
-    a word out takes two hashes from the line's sum and adds one.
+    Two lines share a variant exactly if one word changed, was added or left out between them.
+    A variant is the place i and the hashes of all words with their places, combined by
+    exclusive or. Leaving out the next word instead of the i-th changes only what stands at i,
+    so a running combination gives all variants.
     """
 
-    def pair(a: Column, b: Column) -> Column:
-        return F.shiftright(F.xxhash64(a, F.lit(1), b), 24)
-
-    def variants(w: Column, total: Column) -> Column:
-        before, after = (lambda i: F.get(w, i - 1)), (lambda i: F.get(w, i + 1))
-        without = F.transform(
-            w, lambda x, i: F.xxhash64(i, total - pair(before(i), x) - pair(x, after(i)) + pair(before(i), after(i)))
-        )
-        return F.array_distinct(F.concat(without, F.transform(F.sequence(F.lit(0), F.size(w)), lambda i: F.xxhash64(i, total))))
+    def combined(w: Column) -> Column:
+        return F.aggregate(F.transform(w, lambda x, i: F.xxhash64(i, x)), F.lit(0).cast("long"), lambda held, x: held.bitwiseXOR(x))
 
-    def total(w: Column) -> Column:
-        return F.aggregate(F.sequence(F.lit(0), F.size(w)), F.lit(0).cast("long"), lambda sum_, i: sum_ + pair(F.get(w, i - 1), F.get(w, i)))
+    def variants(w: Column) -> Column:
+        headless = combined(F.slice(w, 2, F.size(w)))
+        changes = F.transform(w, lambda x, i: F.when(i == 0, headless).otherwise(F.xxhash64(i - 1, F.get(w, i - 1)).bitwiseXOR(F.xxhash64(i - 1, x))))
+        without = bind(changes, lambda c: F.transform(_running_xor(c), lambda x, i: F.xxhash64(i, x)))
+        parted = bind(combined(w), lambda whole: F.transform(F.sequence(F.lit(0), F.size(w)), lambda i: F.xxhash64(i, whole)))
+        return F.array_distinct(F.concat(without, parted))
 
-    return bind(words, lambda w: bind(total(w), lambda t: variants(w, t)))
+    return bind(words, variants)
 
 
 def word_edits(a: Column, b: Column) -> Column:

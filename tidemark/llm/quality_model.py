@@ -19,14 +19,21 @@ _STEPS = 12
 _STATISTICS = 10
 _FEATURES = WORD_SLOTS + (_STATISTICS + 2) * (_STEPS + 1)
 _SYMBOLS = re.compile(rb"[#*$%&|<>{}\\^~_=@]")
-_LETTERS = bytes(range(65, 91))
+_CAPITALS, _SMALL, _DIGITS, _ASCII = bytes(range(65, 91)), bytes(range(97, 123)), b"0123456789", bytes(range(128))
+
+
+def _letter_cases(raw: bytes) -> tuple[int, int]:
+    """How many capital and how many small letters a text in UTF-8 has, in any alphabet."""
+    other = raw.translate(None, _ASCII).decode("utf-8", "surrogatepass")
+    upper, lower = (len(raw) - len(raw.translate(None, letters)) for letters in (_CAPITALS, _SMALL))
+    return upper + sum(map(str.isupper, other)), lower + sum(map(str.islower, other))
 
 
 def _statistics(text: str, raw: bytes, words: list[bytes], distinct: int) -> list[float]:
     """Shares from 0 to 1 that describe the structure of a text."""
     n, size = max(1, len(words)), max(1, len(raw))
     lines = text.split("\n")
-    upper, lower = sum(map(str.isupper, text[::7])), sum(map(str.islower, text[::7]))
+    upper, lower = _letter_cases(raw)
     return [
         len(_SYMBOLS.findall(raw)) / size * 4,
         upper / max(1, upper + lower),
@@ -35,7 +42,7 @@ def _statistics(text: str, raw: bytes, words: list[bytes], distinct: int) -> lis
         len(set(lines)) / len(lines),
         (raw.count(b".") + raw.count(b",")) / n,
         (raw.count(b"!") + raw.count(b"?")) / n,
-        sum(x in b"0123456789" for x in raw[::7]) * 7 / size,
+        (len(raw) - len(raw.translate(None, _DIGITS))) / size,
         min(1.0, n / len(lines) / 120),
         sum(a == b for a, b in zip(words, words[1:])) / n,
     ]

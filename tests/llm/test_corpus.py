@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tidemark.llm import fingerprints, jaccard_join, language_id, line_dedup, mixing, packing, quality_model, quality_rules, sharding, token_lengths
+from tidemark.llm import fingerprints, jaccard_join, language_id, line_dedup, mixing, packing, quality_model, quality_rules, queries, sharding, token_lengths
 from tidemark.llm.components import connected_components
 from tidemark.llm.tokens import default_tokenizer
 
@@ -181,6 +181,14 @@ def test_model_learns_quality_and_scores_every_text(spark, docs, empty):
     assert {r["score"] for r in quality_model.score(data, quality_model.train(data.where("label > 1"))).collect()} == {0.5}
 
 
+def test_quality_learns_from_document_length(spark, tmp_path):
+    """One invented text for all documents, so that only the stated length tells good from bad."""
+    rows = [(i, "the same words", 40_000 + i if i % 2 else 100 + i // 10) for i in range(300)]
+    spark.createDataFrame(rows, "doc_id long, text string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, i % 2) for i in range(300)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert all(r["predicted"] == r["doc_id"] % 2 for r in queries.quality_scores(spark, str(tmp_path)).collect())
+
+
 def test_line_rules_count_exactly_and_keep_prose(spark, docs, rows):
     got = {r["doc_id"]: r for r in quality_rules.clean_lines(docs).collect()}
     for i, text, *_ in rows:

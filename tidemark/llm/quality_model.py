@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
+from numbers import Number
 from zlib import crc32
 
 import numpy as np
@@ -17,7 +19,8 @@ WORD_SLOTS = 1 << 15
 FACTORS = 8
 _STEPS = 12
 _STATISTICS = 10
-_FEATURES = WORD_SLOTS + (_STATISTICS + 2) * (_STEPS + 1)
+_METADATA_SLOTS = 1 << 10
+_FEATURES = WORD_SLOTS + (_STATISTICS + 1) * (_STEPS + 1) + _METADATA_SLOTS
 _SYMBOLS = re.compile(rb"[#*$%&|<>{}\\^~_=@]")
 _CAPITALS, _SMALL, _DIGITS, _ASCII = bytes(range(65, 91)), bytes(range(97, 123)), b"0123456789", bytes(range(128))
 
@@ -48,11 +51,16 @@ def _statistics(text: str, raw: bytes, words: list[bytes], distinct: int) -> lis
     ]
 
 
+def _step(value: object) -> object:
+    """The sign and power of two of a number, so that numbers of like size are one feature; other values as they are."""
+    return (value < 0, math.frexp(value)[1]) if isinstance(value, Number) else value
+
+
 def features(text: str | None, metadata: tuple, words: WordHashes) -> tuple[np.ndarray, np.ndarray]:
     """Feature numbers and values of one document: hashed words, structure statistics and metadata.
 
     The distinct words weigh as much together as one statistic. A statistic, the length and each metadata value are
-    features of their own for every step of their range.
+    features of their own for every step of their range; the steps of metadata numbers are powers of two.
     """
     raw = (text or "").encode("utf-8", "surrogatepass")
     found = raw.split()
@@ -61,7 +69,7 @@ def features(text: str | None, metadata: tuple, words: WordHashes) -> tuple[np.n
     steps = [int(min(1.0, x) * _STEPS) for x in _statistics(text or "", raw, found, len(hashed))]
     steps.append(min(_STEPS, len(found).bit_length()))
     at = [WORD_SLOTS + i * (_STEPS + 1) + s for i, s in enumerate(steps)]
-    at += [WORD_SLOTS + (_STATISTICS + 1) * (_STEPS + 1) + crc32(repr((i, m)).encode()) % (_STEPS + 1) for i, m in enumerate(metadata)]
+    at += [WORD_SLOTS + (_STATISTICS + 1) * (_STEPS + 1) + crc32(repr((i, _step(m))).encode()) % _METADATA_SLOTS for i, m in enumerate(metadata)]
     values = np.concatenate([np.full(len(slots), 1 / np.sqrt(max(1, len(slots)))), np.ones(len(at))])
     return np.concatenate([slots, np.array(at, np.int64)]), values.astype(np.float32)
 

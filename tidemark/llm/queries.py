@@ -51,7 +51,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document, by a model learned from the labels of two of three folds."""
     docs = table(spark, folder, "documents").select("doc_id", "text", "n_chars")
     labels = table(spark, folder, "labels").where(fold(3) != 1).select("doc_id", F.col("quality").alias("label"))
-    scores = quality_model.score(docs, quality_model.train(docs.join(labels, "doc_id")))
+    scores = quality_model.score(docs, quality_model.train(docs.join(labels, "doc_id"), ["n_chars"]), ["n_chars"])
     return scores.select("doc_id", (fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 

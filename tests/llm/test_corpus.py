@@ -189,6 +189,12 @@ def test_quality_learns_from_document_length(spark, tmp_path):
     assert all(r["predicted"] == r["doc_id"] % 2 for r in queries.quality_scores(spark, str(tmp_path)).collect())
 
 
+def test_copies_of_a_text_do_not_pass_the_bound_of_training_rows(spark):
+    copies = spark.range(2000).selectExpr("id as doc_id", "if(id % 2 = 0, 'one text', null) as text", "1 as label")
+    counts = {r["text"]: r["count"] for r in quality_model._training_rows(copies, 400).groupBy("text").count().collect()}
+    assert len(counts) == 2 and all(120 < n < 280 for n in counts.values())
+
+
 def test_line_rules_count_exactly_and_keep_prose(spark, docs, rows):
     got = {r["doc_id"]: r for r in quality_rules.clean_lines(docs).collect()}
     for i, text, *_ in rows:

@@ -112,18 +112,22 @@ def _fit(rows: list[tuple[np.ndarray, np.ndarray, int]], steps: int, rate: float
     return np.concatenate([[bias], weights[:, 0], weights[:, 1:].ravel()]).astype("<f4")
 
 
+def _training_rows(labelled: DataFrame, max_rows: int) -> DataFrame:
+    """About ``max_rows`` of the rows, the same in every run; copies of a text under other ids are chosen one by one."""
+    share = min(1.0, max_rows / max(1, labelled.count()))
+    return labelled.where(order_hash(3, "doc_id", "text") < int(share * 2**62))
+
+
 def train(labelled: DataFrame, metadata: list[str] | None = None, max_rows: int = 12_000, steps: int = 300) -> bytes:
-    """Learn from ``text``, ``label`` (0 or 1) and the ``metadata`` columns; returns the model.
+    """Learn from ``doc_id``, ``text``, ``label`` (0 or 1) and the ``metadata`` columns; returns the model.
 
-    At most about ``max_rows`` labelled documents are used, chosen by a hash of their text, so
-    the model's cost does not grow with the corpus. Features are extracted in parallel and
+    At most about ``max_rows`` labelled documents are used, chosen by a hash of their id
+    and text, so the model's cost does not grow with the corpus. The id serves for nothing else. Features are extracted in parallel and
     fitted in one task. Rows without a label teach nothing; without any labelled row the model gives 0.5 for
     every text.
     """
     columns = metadata or []
-    labelled = labelled.where("label is not null")
-    share = min(1.0, max_rows / max(1, labelled.count()))
-    sample = labelled.where(order_hash(3, "text") < int(share * 2**62)).select("text", F.col("label").cast("int"), *columns)
+    sample = _training_rows(labelled.where("label is not null"), max_rows).select("text", F.col("label").cast("int"), *columns)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordHashes()

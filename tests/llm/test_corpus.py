@@ -158,15 +158,6 @@ def test_shares_of_letters_and_digits_count_the_whole_text():
         assert found[1] == upper / max(1, upper + lower) and found[7] == sum(map(str.isdecimal, text)) / max(1, len(raw))
 
 
-def test_shares_of_letters_and_digits_count_the_whole_text():
-    """Capitals and digits stand at every seventh place of one invented text, and beside it in the other."""
-    for text in ("Éabcdef" * 20, "aÉbcdef" * 20, "7abcdeF" * 20, "a7Fbcde" * 20, "ÀÉ漢 1", ""):
-        raw = text.encode()
-        upper, lower = sum(map(str.isupper, text)), sum(map(str.islower, text))
-        found = quality_model._statistics(text, raw, raw.split(), len(set(raw.split())))
-        assert found[1] == upper / max(1, upper + lower) and found[7] == sum(map(str.isdecimal, text)) / max(1, len(raw))
-
-
 def test_model_learns_quality_and_scores_every_text(spark, docs, empty):
     """Prose is good and the same words shouted are bad, by decree of this test."""
     rng = random.Random(2)
@@ -240,6 +231,16 @@ def test_mix_meets_its_targets(docs, empty, rows):
     mixed = mixing.mix_documents(docs)
     assert mixed.columns == docs.columns and sum(len(words(r["text"])) for r in mixed.collect()) == sum(taken.values())
     assert mixing.taken_words(empty).count() == 0
+    assert all((r["slot"] is None) == (r["taken"] == 0) for r in got)
+
+
+def test_mixed_documents_follow_the_schedule(spark):
+    """Three invented sources, one after another in the input, alternate in the mix."""
+    docs = spark.range(0, 600, 1, 3).selectExpr("id as doc_id", "repeat('word ', 256) as text", "string(id div 200) as source")
+    mixed = [r["source"] for r in mixing.mix_documents(docs).collect()]
+    for start in range(0, len(mixed) - 60, 60):
+        part = Counter(mixed[start : start + 60])
+        assert all(abs(part[s] - 60 * n / len(mixed)) <= 5 for s, n in Counter(mixed).items())
 
 
 def test_repeated_lines_equal_brute_force(docs, empty, rows):

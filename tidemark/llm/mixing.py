@@ -103,32 +103,34 @@ def mix(sized: DataFrame, targets: DataFrame, most: int = 2, block_words: int =
 
 
 def taken_words(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: int = 2) -> DataFrame:
-    """How much of each document the mix takes: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``.
+    """How much of each document the mix takes: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``slot``.
 
     ``size`` counts words, 0 for a null text; ``taken`` counts repeats and is at most ``most``
-    times ``size``. Each input row has one row here, repeated ids and null sources included,
+    times ``size``. ``slot`` is the document's first in the schedule, null if nothing is taken. Each input row has one row here, repeated ids and null sources included,
     and the same table gives the same mix in every run.
     """
     sized = staged(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "source", word_count().alias("size")), "sizes")
     targets = staged(source_targets(sized, weights, share, most), "targets")
-    taken = mix(sized, targets, most).groupBy("row").agg(F.sum("words").alias("taken"))
+    taken = mix(sized, targets, most).groupBy("row").agg(F.sum("words").alias("taken"), F.min("slot").alias("slot"))
     return (
         sized.join(taken, "row", "left")
         .join(targets, sized["source"].eqNullSafe(targets["source"]))
-        .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+        .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "slot")
     )
 
 
 def mix_documents(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: int = 2) -> DataFrame:
     """The mixed corpus as documents with the columns of ``docs``: each one as often as the mix takes it.
 
+    The copies are sorted by their first slot in the schedule, so any stretch holds the sources in their shares.
     Where a source reaches its target within a document, that copy ends there. A document
     without words is in no block and not in the mix.
     """
     numbered = staged(docs.withColumns({"_row": F.monotonically_increasing_id(), "_size": word_count()}), "mixed")
     sized = numbered.select(F.col("_row").alias("row"), "doc_id", "source", F.col("_size").alias("size"))
     targets = staged(source_targets(sized, weights, share, most), "targets")
-    copies = mix(sized, targets, most).groupBy("row", "copy").agg(F.sum("words").alias("_words"))
+    copies = mix(sized, targets, most).groupBy("row", "copy").agg(F.sum("words").alias("_words"), F.min("slot").alias("_slot"))
     cut = F.array_join(F.slice(F.split(F.ltrim("text"), WHITE_SPACE), 1, F.col("_words").cast("int")), " ")
     text = F.when(F.col("_words") < F.col("_size"), cut).otherwise(F.col("text"))
-    return numbered.join(copies, F.col("_row") == F.col("row")).withColumn("text", text).select(*docs.columns)
+    mixed = numbered.join(copies, F.col("_row") == F.col("row")).withColumn("text", text)
+    return mixed.orderBy("_slot", "_row", "copy").select(*docs.columns)

@@ -66,7 +66,7 @@ def token_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document the mix to target weights takes."""
+    """How many words of each document the mix to target weights takes, and from which slot on."""
     return mixing.taken_words(table(spark, folder, "documents"))
 
 

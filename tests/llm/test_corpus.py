@@ -114,6 +114,15 @@ def test_crowds_of_near_copies_lose_no_link(copies, percent):
     assert grouped(found) == grouped(pairs)
 
 
+def test_documents_without_id_connect_others(spark):
+    """The invented text without an id is one word from each of two others, which are not alike themselves."""
+    w = [f"w{i}" for i in range(60)]
+    texts = [(7, ["x", *w[1:]]), (None, w), (9, [*w[:-1], "y"]), (None, ["alone"])]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts], "doc_id long, text string")
+    got = jaccard_join.similar_groups(docs, width=1, percent=96).collect()
+    assert sorted((r["doc_id"] or 0, r["n_shingles"], r["component_id"] or 0) for r in got) == [(0, 1, 0), (0, 60, 7), (7, 60, 7), (9, 60, 7)]
+
+
 def test_no_groups_without_documents(empty):
     assert jaccard_join.similar_groups(empty).count() == 0
 

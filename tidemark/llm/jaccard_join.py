@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tidemark.llm.common import WordHashes, staged
 from tidemark.llm.components import connected_components
@@ -166,6 +167,11 @@ def links_within(sets: list[np.ndarray], like: Likeness) -> list[tuple[int, int]
     return out
 
 
+def _whole(elements: np.ndarray) -> int:
+    """A hash of a whole set."""
+    return int(_mixed(elements.sum(dtype=np.uint64, keepdims=True) + np.uint64(len(elements))).astype(np.int64)[0])
+
+
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, block_elements: int = 2_000_000) -> DataFrame:
     """Group documents whose sets of ``width``-word stretches are alike, directly or through others.
 
@@ -178,6 +184,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, block_ele
 
     1. Every document gives its set's hash and part keys; equal sets go on as one.
     2. Sets with a common key are candidates; blocks are the components of candidates.
+       Sets go by their hash, so that those without an id connect others as well.
     3. Within a block a T-occurrence search over inverted lists finds the links. A block of more
        than ``block_elements`` elements is dealt into chunks, and every two chunks meet in a task.
     4. The components of the links are the groups.
@@ -188,7 +195,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, block_ele
         words = WordHashes()
         for batch in batches:
             sets = [shingle_set(t, width, words) for t in batch.column("text").to_pylist()]
-            whole = [int(_mixed(s.sum(dtype=np.uint64, keepdims=True) + np.uint64(len(s))).astype(np.int64)[0]) for s in sets]
+            whole = [_whole(s) for s in sets]
             keys = pa.array([like.keys(s).astype(np.int64) if len(s) else [] for s in sets], pa.list_(pa.int64()))
             columns = [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(whole, pa.int64()), keys]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "whole", "keys"])
@@ -201,26 +208,36 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, block_ele
     keys = described.where("n_shingles > 0").select("whole", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.min("whole").alias("a"), F.max("whole").alias("b")).where("a <> b").select("key", "a")
     candidates = keys.join(shared, "key").where("whole <> a").select(F.col("whole").alias("b"), "a").distinct()
-    blocks = connected_components(candidates).join(first, F.col("node") == F.col("whole")).select("first", "n", F.col("component").alias("block"))
+    blocks = connected_components(candidates).join(first, F.col("node") == F.col("whole")).select("whole", "first", "n", F.col("component").alias("block"))
 
     chunks = blocks.groupBy("block").agg(F.ceil(F.sum("n") / block_elements).cast("int").alias("chunks"))
-    chunk = F.pmod(F.xxhash64("first"), F.col("chunks")).cast("int")
+    chunk = F.pmod(F.xxhash64("whole"), F.col("chunks")).cast("int")
     meetings = F.when(F.col("chunks") == 1, F.array(F.lit(0))).otherwise(F.array_remove(F.sequence(F.lit(0), F.col("chunks") - 1), chunk))
     dealt = (
         blocks.join(chunks, "block")
-        .select("first", "block", chunk.alias("own"), F.explode(meetings).alias("other"))
-        .select("first", "block", F.least("own", "other").alias("p"), F.greatest("own", "other").alias("q"))
+        .select("whole", "first", "block", chunk.alias("own"), F.explode(meetings).alias("other"))
+        .select("whole", "first", "block", F.least("own", "other").alias("p"), F.greatest("own", "other").alias("q"))
     )
 
     def search(table: pa.Table) -> pa.Table:
-        ids, words = table.column("first").to_pylist(), WordHashes()
+        sets, words = table.column("whole").to_pylist(), WordHashes()
         found = links_within([shingle_set(t, width, words) for t in table.column("text").to_pylist()], like)
-        return pa.table({"a": pa.array([ids[i] for i, _ in found], table.schema.field("first").type), "b": pa.array([ids[j] for _, j in found], table.schema.field("first").type)})
+        return pa.table({"a": pa.array([sets[i] for i, _ in found], pa.int64()), "b": pa.array([sets[j] for _, j in found], pa.int64())})
 
-    members = dealt.join(texts, F.col("first") == F.col("doc_id")).select("first", "block", "p", "q", "text")
-    links = members.groupBy("block", "p", "q").applyInArrow(search, f"a {kind}, b {kind}")
-    groups = connected_components(links)
-    labelled = first.join(groups, F.col("first") == F.col("node"), "left").select("whole", F.coalesce("component", "first").alias("component"))
+    def name_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = WordHashes()
+        for batch in batches:
+            whole = [_whole(shingle_set(t, width, words)) for t in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array(whole, pa.int64()), batch.column("text")], ["whole", "text"])
+
+    unnamed = texts.where("doc_id is null").select("text").mapInArrow(name_sets, "whole long, text binary").dropDuplicates(["whole"])
+    members = dealt.join(texts, F.col("first") == F.col("doc_id")).select("whole", "block", "p", "q", "text")
+    members = members.union(dealt.where("first is null").join(unnamed, "whole").select("whole", "block", "p", "q", "text"))
+    links = members.groupBy("block", "p", "q").applyInArrow(search, "a long, b long")
+    same_id = first.where("first is not null").select(F.col("whole").alias("a"), F.min("whole").over(Window.partitionBy("first")).alias("b"))
+    groups = connected_components(links.union(same_id.where("a <> b")))
+    grouped = first.join(groups, F.col("whole") == F.col("node"), "left").select("whole", "first", F.coalesce("component", "whole").alias("group"))
+    labelled = grouped.join(grouped.groupBy("group").agg(F.min("first").alias("component")), "group").select("whole", "component")
     return (
         described.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("whole")).alias("whole"))
         .join(labelled, "whole", "left")

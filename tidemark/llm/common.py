@@ -82,3 +82,12 @@ class WordHashes(dict):
         if len(word) < 64:
             self[word] = value
         return value
+
+
+#: Maps A-Z to a-z and every ASCII byte that is no letter or digit to a space.
+_PLAIN = bytes(b if chr(b).isalnum() or b > 127 else 32 for b in bytes(range(256)).lower())
+
+
+def plain_words(text: bytes | None) -> list[bytes]:
+    """The stretches of ASCII letters, ASCII digits and all non-ASCII characters of a UTF-8 text, with A-Z in lower case."""
+    return (text or b"").translate(_PLAIN).split()

@@ -2,10 +2,27 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import fingerprints, jaccard_join, language_id, line_dedup, mixing, packing, quality_model, quality_rules, sharding, token_lengths
+from tidemark.llm import (
+    fingerprints,
+    jaccard_join,
+    language_id,
+    lexical_search,
+    license_scan,
+    line_dedup,
+    mixing,
+    packing,
+    quality_model,
+    quality_rules,
+    sharding,
+    token_lengths,
+    vector_codes,
+)
+from tidemark.llm.common import staged
 from tidemark.llm.tokens import default_tokenizer
 from tidemark.plans.tableset import table
 
@@ -80,3 +97,37 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     pieces = packing.pack(table(spark, folder, "documents"), default_tokenizer())
     length = (F.octet_length("ids") / 4).cast("long").alias("length")
     return pieces.select("doc_id", "start", length, F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def license_wordings(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses that every document names or is put under, and how much of it is such wording."""
+    names = list(license_scan.LICENSE_NAMES)
+    found = license_scan.find_licenses(table(spark, folder, "documents"), license_scan.LICENSE_NAMES | license_scan.LICENSE_TEXTS)
+    named = F.filter("licenses", lambda x: x.label.isin(names))
+    labels = lambda places: F.concat_ws(",", F.array_sort(F.array_distinct(F.transform(places, lambda x: x.label))))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(named).cast("long").alias("n_base"),
+        F.array_min(F.transform(named, lambda x: x.first_word)).alias("first_word"),
+        F.array_max(F.transform(named, lambda x: x.first_word)).alias("last_word"),
+        labels(named).alias("base_labels"),
+        labels(F.col("licenses")).alias("labels"),
+        F.when(F.col("n_words") > 0, F.col("n_license_words") / F.col("n_words")).otherwise(0.0).alias("score"),
+    )
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark item."""
+    return lexical_search.rank_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"), top=10)
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """A four-byte code for every embedding, and what it loses by embedding and by label."""
+    found = vector_codes.compress_vectors(table(spark, folder, "embeddings"))
+    codes = staged(found.codes, "codes")
+    by_label = codes.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, found.books.ravel().tolist())).encode()).hexdigest()
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )

@@ -91,8 +91,9 @@ def test_similar_groups_equal_brute_force(docs, rows, width, percent, block):
 
 
 @pytest.mark.parametrize("copies", [(90, 90, 90), (250, 20, 5), (1, 1, 0)])
+@pytest.mark.parametrize("many", [0, 10**6])
 @pytest.mark.parametrize("percent", [60, 80, 90])
-def test_crowds_of_near_copies_lose_no_link(copies, percent):
+def test_crowds_of_near_copies_lose_no_link(copies, percent, many):
     """Near copies of three invented sets that overlap, many of them close to the threshold."""
     rng, like = random.Random(5), jaccard_join.Likeness(percent)
     sets = [np.empty(0, np.uint64)]
@@ -109,11 +110,38 @@ def test_crowds_of_near_copies_lose_no_link(copies, percent):
             group = [low if g == high else g for g in group]
         return group
 
-    found = jaccard_join.links_within(sets, like)
+    found = jaccard_join.links_within(sets, like, many)
     assert {(max(x), min(x)) for x in found} <= set(pairs)
     assert grouped(found) == grouped(pairs)
 
 
+@pytest.mark.parametrize("percent", [50, 80, 90])
+def test_like_sets_have_a_key_in_common(percent):
+    """Pairs of invented sets of all sizes, as different as alike sets can be."""
+    rng, like = np.random.default_rng(percent), jaccard_join.Likeness(percent)
+    rarity = jaccard_join.Rarity(rng.integers(0, 4, 2**16).astype(np.uint8))
+    for size in [*range(1, 60), 150, 700] * 4:
+        union = np.unique(rng.integers(0, 2**64, size, np.uint64))
+        common = like.least_common(len(union))
+        first = rng.integers(0, len(union) - common + 1)
+        order = rng.permutation(union)
+        a, b = np.sort(order[: common + first]), np.sort(np.concatenate([order[:common], order[common + first :]]))
+        assert like.alike(len(a), len(b), common)
+        assert np.intersect1d(like.keys(a, rarity), like.keys(b, rarity)).size
+
+
+def test_shared_passages_do_not_gather_unlike_documents():
+    """Documents of invented words with a passage in common are no candidates of each other, however many they are."""
+    rng, words, like = random.Random(8), jaccard_join.WordHashes(), jaccard_join.Likeness(80)
+    passage = [f"p{i}" for i in range(60)]
+    texts = [" ".join([*rng.choices([f"w{i}" for i in range(9999)], k=rng.randint(100, 300)), *passage]).encode() for _ in range(400)]
+    sets = [jaccard_join.shingle_set(t, 5, words) for t in texts]
+    counts = np.bincount(jaccard_join.Rarity.bucket(np.concatenate(sets), 2**16), minlength=2**16)
+    rarity = jaccard_join.Rarity(np.log2(counts + 1).astype(np.uint8))
+    keys = Counter(k for s in sets for k in set(like.keys(s, rarity).tolist()))
+    assert max(keys.values()) <= 4 and sum(n > 1 for n in keys.values()) < len(texts) / 10
+
+
 def test_documents_without_id_connect_others(spark):
     """The invented text without an id is one word from each of two others, which are not alike themselves."""
     w = [f"w{i}" for i in range(60)]

@@ -26,8 +26,8 @@ def _mixed(h: np.ndarray) -> np.ndarray:
     return (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
 
 
-def shingle_set(text: bytes | None, width: int, words: WordHashes) -> np.ndarray:
-    """Sorted 64-bit hashes of the distinct stretches of ``width`` words in a text.
+def shingles(text: bytes | None, width: int, words: WordHashes) -> np.ndarray:
+    """64-bit hashes of all stretches of ``width`` words in a text, in order.
 
     Words are separated by ASCII white space and compared with A-Z in lower case. A text of
     fewer words is one stretch; a text without words has none.
@@ -40,7 +40,26 @@ def shingle_set(text: bytes | None, width: int, words: WordHashes) -> np.ndarray
     total = np.full(len(h) - width + 1, width, np.uint64)
     for i in range(width):
         total = total * _MIX + h[i : len(h) - width + 1 + i]
-    return np.unique(_mixed(total))
+    return _mixed(total)
+
+
+def shingle_set(text: bytes | None, width: int, words: WordHashes) -> np.ndarray:
+    """The distinct ``shingles`` of a text, sorted."""
+    return np.unique(shingles(text, width, words))
+
+
+class Rarity:
+    """How common elements are, roughly: the logarithm of a count for each range of hashes."""
+
+    def __init__(self, steps: np.ndarray):
+        self.steps, self.shift = steps, np.uint64(64 - int(math.log2(len(steps))))
+
+    @staticmethod
+    def bucket(elements: np.ndarray, buckets: int) -> np.ndarray:
+        return (elements >> np.uint64(64 - int(math.log2(buckets)))).astype(np.int64)
+
+    def __call__(self, elements: np.ndarray) -> np.ndarray:
+        return self.steps[(elements >> self.shift).astype(np.int64)]
 
 
 class Likeness:
@@ -65,28 +84,41 @@ class Likeness:
 
     @lru_cache(1000)
     def parts(self, level: int) -> tuple[int, int, np.ndarray]:
-        """The most elements in which two like sets of a level can differ, and the edges of more hash ranges than that."""
+        """The most elements in which two like sets of a level can differ, and the edges of over twice as many hash ranges."""
         size = math.ceil(1.5**level)
         differ = 2 * size * (100 - self.percent) // (100 + self.percent)
-        n = differ + 1 + differ // 8
+        n = 2 * differ + 1
         return differ, n, np.array([(i << 64) // n for i in range(1, n)], np.uint64)
 
-    def keys(self, elements: np.ndarray) -> np.ndarray:
-        """Hashes of parts of a set, at least one of which every like set has too.
+    def keys(self, elements: np.ndarray, rarity: Rarity) -> np.ndarray:
+        """Hashes of parts of a set, at least one of which every like set gives too.
 
-        The hash range is cut into more parts than the elements in which two like sets can
-        differ, so they agree in a whole part. Sets are cut alike if the larger one has the
-        same level; a set therefore gives keys for its own level and those of larger like sets.
-        Empty parts say nothing and are left out while enough others remain.
+        The hash range is cut into parts. Two like sets agree in all parts but as many as the
+        elements in which they can differ. So if each gives one part more than that, and all
+        choose by one order, they have one in common. The order puts parts first that few other
+        sets will have: those with a rare element, then those with many. Sets are cut alike if
+        the larger one has the same level; a set therefore gives keys for its own level and
+        those of larger like sets. On small levels, where parts could be empty, single elements
+        take the place of parts, as many as a set can have besides those it must share.
         """
-        n, out = len(elements), []
+        n, common = len(elements), rarity(elements)
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(elements, dtype=np.uint64)])
+        out = []
         for level in range(self.level(n), self.level(self.largest(n)) + 1):
-            differ, count, edges = self.parts(level)
-            cut = np.concatenate([[0], np.searchsorted(elements, edges), [n]])
-            keys = _mixed(sums[cut[1:]] - sums[cut[:-1]] + np.arange(1, count + 1, dtype=np.uint64) * _MIX + np.uint64(level << 32))
-            filled = cut[1:] > cut[:-1]
-            out.append(keys[filled] if filled.sum() > differ else keys)
+            place = np.uint64(level << 32)
+            if level <= 7:
+                keys, wanted = _mixed(elements + place), n - self.least_common(n) + 1
+                order = common.astype(np.uint64) << np.uint64(58)
+            else:
+                differ, count, edges = self.parts(level)
+                cut = np.concatenate([[0], np.searchsorted(elements, edges), [n]])
+                keys = _mixed(sums[cut[1:]] - sums[cut[:-1]] + np.arange(1, count + 1, dtype=np.uint64) * _MIX + place)
+                held, wanted = np.diff(cut), differ + 1
+                rarest = np.full(count, 63, np.uint64)
+                rarest[held > 0] = np.minimum.reduceat(common, cut[:-1][held > 0])
+                order = rarest << np.uint64(58) | (63 - np.minimum(held, 63)).astype(np.uint64) << np.uint64(52)
+            order |= keys >> np.uint64(12)
+            out.append(keys[np.argpartition(order, wanted - 1)[:wanted]] if wanted < len(keys) else keys)
         return np.concatenate(out)
 
 
@@ -113,14 +145,15 @@ def divide_skip(lists: list[list[int]], least: int, skip: Callable[[int], bool])
             yield member, count
 
 
-def links_within(sets: list[np.ndarray], like: Likeness) -> list[tuple[int, int]]:
+def links_within(sets: list[np.ndarray], like: Likeness, many: int = 256) -> list[tuple[int, int]]:
     """Links between like sets, as few as join all that are linked directly or through others.
 
-    The usual set has the elements of more than half of the sets, and each set is held as its
-    departures from it: what it has besides, and what it lacks. Thousands of near copies then
-    have short inverted lists, since what they all share is in none. Two sets differ in as many
-    elements as their departures do. If those are few enough, the sets are alike without a
-    search; all others that are alike have a departure in common, or as many as the search asks for.
+    Each set is looked up in inverted lists of the earlier ones by ``divide_skip``. Among more
+    than ``many`` sets there may be thousands of near copies, whose lists would all be long. There
+    the lists hold departures from the usual set, which has the elements of more than half of the
+    sets: what a set has besides, and what it lacks. What near copies all share is then in no list.
+    Two sets differ in as many elements as their departures do. If those are few enough, the sets
+    are alike with no departure in common; all others share as many as the search asks for.
     """
     root = list(range(len(sets)))
     out: list[tuple[int, int]] = []
@@ -137,7 +170,7 @@ def links_within(sets: list[np.ndarray], like: Likeness) -> list[tuple[int, int]
             out.append((i, j))
 
     elements, at, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    usual = np.flatnonzero(2 * count > len(sets))
+    usual = np.flatnonzero(2 * count > len(sets)) if len(sets) > many else np.empty(0, np.int64)
     departures = [np.setxor1d(x, usual, assume_unique=True) for x in np.split(at, np.cumsum([len(s) for s in sets])[:-1])]
     postings: list[list[int]] = [[] for _ in elements]
     order = sorted((i for i in range(len(sets)) if len(sets[i])), key=lambda i: len(departures[i]))
@@ -172,6 +205,37 @@ def _whole(elements: np.ndarray) -> int:
     return int(_mixed(elements.sum(dtype=np.uint64, keepdims=True) + np.uint64(len(elements))).astype(np.int64)[0])
 
 
+def _slices(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """Few rows at a time, so that a task never holds the sets of a whole batch."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
+def _count_shingles(texts: DataFrame, width: int, least: int = 2**16, most: int = 2**22) -> Rarity:
+    """Count the stretches of all texts by ranges of their hashes.
+
+    There is one range for about 2,000 bytes of text, ``most`` of them at most, and each leaves
+    its count's logarithm. So the table that travels to all tasks has 4 MB or less.
+    """
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = min(most, max(least, 1 << (size // 2000).bit_length()))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, total = WordHashes(), np.zeros(buckets, np.int64)
+        for part in _slices(batches):
+            for text in part.column("text").to_pylist():
+                np.add.at(total, Rarity.bucket(shingles(text, width, words), buckets), 1)
+        held = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(held.astype(np.int32)), pa.array(total[held])], ["bucket", "n"])
+
+    counted = texts.select("text").mapInArrow(count, "bucket int, n long").groupBy("bucket")
+    steps = np.zeros(buckets, np.uint8)
+    found = counted.agg(F.floor(F.log2(F.sum("n") + 1)).cast("byte").alias("step")).toArrow()
+    steps[found.column("bucket").to_numpy()] = found.column("step").to_numpy()
+    return Rarity(steps)
+
+
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, block_elements: int = 2_000_000) -> DataFrame:
     """Group documents whose sets of ``width``-word stretches are alike, directly or through others.
 
@@ -182,8 +246,9 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, block_ele
     Texts without words, or null, are linked with nothing. A document with a null id takes part
     and gets the component of its group, null if it has none.
 
-    1. Every document gives its set's hash and part keys; equal sets go on as one.
-    2. Sets with a common key are candidates; blocks are the components of candidates.
+    1. All stretches are counted by ranges of their hashes, to tell common ones. The counts only
+       choose the keys, so their coarseness costs time but no link.
+    2. Every document gives its set's hash and part keys; equal sets go on as one. Sets with a common key are candidates; blocks are the components of candidates.
        Sets go by their hash, so that those without an id connect others as well.
     3. Within a block a T-occurrence search over inverted lists finds the links. A block of more
        than ``block_elements`` elements is dealt into chunks, and every two chunks meet in a task.
@@ -191,16 +256,18 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, block_ele
     """
     like = Likeness(percent)
 
+    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+    rarity = docs.sparkSession.sparkContext.broadcast(_count_shingles(texts, width))
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordHashes()
-        for batch in batches:
-            sets = [shingle_set(t, width, words) for t in batch.column("text").to_pylist()]
+        for part in _slices(batches):
+            sets = [shingle_set(t, width, words) for t in part.column("text").to_pylist()]
             whole = [_whole(s) for s in sets]
-            keys = pa.array([like.keys(s).astype(np.int64) if len(s) else [] for s in sets], pa.list_(pa.int64()))
-            columns = [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(whole, pa.int64()), keys]
+            keys = pa.array([like.keys(s, rarity.value).astype(np.int64) if len(s) else [] for s in sets], pa.list_(pa.int64()))
+            columns = [part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(whole, pa.int64()), keys]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "whole", "keys"])
 
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     kind = docs.schema["doc_id"].dataType.simpleString()
     described = staged(texts.mapInArrow(describe, f"doc_id {kind}, n_shingles long, whole long, keys array<long>"), "shingles")
     first = described.where("n_shingles > 0").groupBy("whole").agg(F.min("doc_id").alias("first"), F.first("n_shingles").alias("n"))
@@ -226,9 +293,9 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, block_ele
 
     def name_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordHashes()
-        for batch in batches:
-            whole = [_whole(shingle_set(t, width, words)) for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array(whole, pa.int64()), batch.column("text")], ["whole", "text"])
+        for part in _slices(batches):
+            whole = [_whole(shingle_set(t, width, words)) for t in part.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array(whole, pa.int64()), part.column("text")], ["whole", "text"])
 
     unnamed = texts.where("doc_id is null").select("text").mapInArrow(name_sets, "whole long, text binary").dropDuplicates(["whole"])
     members = dealt.join(texts, F.col("first") == F.col("doc_id")).select("whole", "block", "p", "q", "text")

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -16,16 +17,30 @@ WHITE_SPACE = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def staged(df: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
+def staged(df: DataFrame, label: str, partition_by: str | None = None, compression: str = "snappy") -> DataFrame:
     """Write ``df`` once to the folder that the cluster shares and return a frame that reads it.
 
     Later steps then start from files that outlive any executor.
     """
+    return _written(df, new_run_dir(df.sparkSession, label), partition_by, compression)
+
+
+def _written(df: DataFrame, path: str, partition_by: str | None, compression: str) -> DataFrame:
+    writer = df.write.partitionBy(partition_by) if partition_by else df.write
+    writer.option("compression", compression).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def staged_for_now(df: DataFrame, label: str) -> Iterator[DataFrame]:
+    """``staged`` for steps that finish inside the ``with`` block; its end deletes the files."""
     spark = df.sparkSession
     path = new_run_dir(spark, label)
-    writer = df.write.partitionBy(partition_by) if partition_by else df.write
-    writer.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    try:
+        yield _written(df, path, None, "snappy")
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tidemark.llm.common import WordHashes, staged
+from tidemark.llm.common import WordHashes, staged, staged_for_now
 from tidemark.llm.components import connected_components
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -212,14 +212,8 @@ def _slices(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.R
             yield batch.slice(at, rows)
 
 
-def _count_shingles(texts: DataFrame, width: int, least: int = 2**16, most: int = 2**22) -> Rarity:
-    """Count the stretches of all texts by ranges of their hashes.
-
-    There is one range for about 2,000 bytes of text, ``most`` of them at most, and each leaves
-    its count's logarithm. So the table that travels to all tasks has 4 MB or less.
-    """
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = min(most, max(least, 1 << (size // 2000).bit_length()))
+def _count_shingles(texts: DataFrame, width: int, buckets: int = 2**18) -> Rarity:
+    """Count the stretches of all texts by ``buckets`` ranges of their hashes; each leaves its count's logarithm."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, total = WordHashes(), np.zeros(buckets, np.int64)
@@ -269,13 +263,15 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, block_ele
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "whole", "keys"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    described = staged(texts.mapInArrow(describe, f"doc_id {kind}, n_shingles long, whole long, keys array<long>"), "shingles")
-    first = described.where("n_shingles > 0").groupBy("whole").agg(F.min("doc_id").alias("first"), F.first("n_shingles").alias("n"))
+    with staged_for_now(texts.mapInArrow(describe, f"doc_id {kind}, n_shingles long, whole long, keys array<long>"), "keys") as keyed:
+        described = staged(keyed.drop("keys"), "shingles")
+        keys = keyed.where("n_shingles > 0").select("whole", F.explode("keys").alias("key"))
+        shared = keys.groupBy("key").agg(F.min("whole").alias("a"), F.max("whole").alias("b")).where("a <> b").select("key", "a")
+        candidates = keys.join(shared, "key").where("whole <> a").select(F.col("whole").alias("b"), "a").distinct()
+        near = connected_components(candidates)
 
-    keys = described.where("n_shingles > 0").select("whole", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("whole").alias("a"), F.max("whole").alias("b")).where("a <> b").select("key", "a")
-    candidates = keys.join(shared, "key").where("whole <> a").select(F.col("whole").alias("b"), "a").distinct()
-    blocks = connected_components(candidates).join(first, F.col("node") == F.col("whole")).select("whole", "first", "n", F.col("component").alias("block"))
+    first = described.where("n_shingles > 0").groupBy("whole").agg(F.min("doc_id").alias("first"), F.first("n_shingles").alias("n"))
+    blocks = near.join(first, F.col("node") == F.col("whole")).select("whole", "first", "n", F.col("component").alias("block"))
 
     chunks = blocks.groupBy("block").agg(F.ceil(F.sum("n") / block_elements).cast("int").alias("chunks"))
     chunk = F.pmod(F.xxhash64("whole"), F.col("chunks")).cast("int")

@@ -37,7 +37,7 @@ def _queues(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*columns, pa.array(ids, pa.binary())], ["doc_id", "source", "task", "at", "ids"])
 
     schema = docs.select("doc_id", "source", F.lit(0).alias("task"), F.lit(0).cast("long").alias("at"), F.lit(b"").alias("ids")).schema
-    encoded = staged(docs.select("doc_id", "source", "text").mapInArrow(encode, schema), "tokens")
+    encoded = staged(docs.select("doc_id", "source", "text").mapInArrow(encode, schema), "tokens", compression="zstd")
     earlier = Window.partitionBy("source").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     tasks = encoded.groupBy("source", "task").agg(F.sum(F.octet_length("ids") / 4).cast("long").alias("n"))
     tasks = tasks.select(

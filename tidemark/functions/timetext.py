@@ -19,6 +19,11 @@ def event_day(text: Column) -> Column:
     return F.to_date(to_local_timestamp(text))
 
 
+def written_day(text: Column) -> Column:
+    """The date that the first ten characters spell as ``yyyy-MM-dd``, whatever follows; NULL when they don't."""
+    return F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd")
+
+
 def utc_day(ts: Column) -> Column:
     """UTC calendar date of an instant, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.timetext import event_day
+from tidemark.functions.timetext import event_day, written_day
 
 # Output columns of the category summary, in order.
 SUMMARY_MEASURES = [
@@ -219,3 +219,63 @@ def coupon_usage(latest: DataFrame) -> DataFrame:
             F.min(event_day(F.col("timestamp"))).alias("first_day"),
         )
     )
+
+
+def merchant_daily_anomalies(silver: DataFrame, days: int = 28) -> DataFrame:
+    """Each merchant's revenue and decline share by day, against its own ``days`` calendar days before.
+
+    Days without rows count neither way. Revenue is flagged above four times or below a quarter
+    of the average, declines above twice their share; without earlier days nothing is flagged.
+    Rows are summed by merchant and day first, so a window holds one row for each day at most.
+    """
+    daily = (
+        silver.select("merchant", written_day(F.col("timestamp")).alias("event_day"), "amount", "status")
+        .where("event_day IS NOT NULL")
+        .groupBy("merchant", "event_day")
+        .agg(
+            F.count(F.lit(1)).alias("transactions"),
+            F.coalesce(F.sum(F.col("amount").try_cast("decimal(28,8)")).cast("double"), F.lit(0.0)).alias("revenue"),
+            F.count_if(F.col("status") == "declined").alias("_declined"),
+        )
+    )
+    before = Window.partitionBy("merchant").orderBy(F.unix_date("event_day")).rangeBetween(-days, -1)
+    known = daily.withColumns(
+        {"_days": F.count(F.lit(1)).over(before), "_revenue": F.sum("revenue").over(before), "_rows": F.sum("transactions").over(before), "_earlier": F.sum("_declined").over(before)}
+    )
+    average = F.col("_revenue") / F.nullif(F.col("_days"), F.lit(0))
+    odd_revenue = (F.col("revenue") > 4 * average) | (F.col("revenue") < average / 4)
+    odd_declines = F.col("_declined") * F.col("_rows") > 2 * F.col("_earlier") * F.col("transactions")
+    return known.select(
+        "merchant",
+        "event_day",
+        "transactions",
+        "revenue",
+        (F.col("_declined") / F.col("transactions")).alias("declined_share"),
+        average.alias("avg_revenue"),
+        (F.col("_earlier") / F.col("_rows")).alias("avg_declined_share"),
+        F.coalesce(odd_revenue, F.lit(False)).alias("revenue_flag"),
+        F.coalesce(odd_declines, F.lit(False)).alias("declined_flag"),
+    )
+
+
+def products_bought_together(orders: DataFrame, slice_products: int = 1000) -> DataFrame:
+    """Pairs of products with the orders that hold both, and their lift over chance.
+
+    Returns (negative quantities) and lines without a product don't count. An order of more than
+    ``slice_products`` products is paired slice by slice in different tasks.
+    """
+    bought = orders.where(F.col("product_id").isNotNull() & F.coalesce(F.col("quantity") >= 0, F.lit(True))).select("order_id", "product_id").distinct()
+    sizes = bought.groupBy("order_id").agg(F.ceil(F.count(F.lit(1)) / slice_products).cast("int").alias("_slices"))
+    sliced = bought.join(sizes, "order_id")
+    a = sliced.select("order_id", F.pmod(F.hash("product_id"), F.col("_slices")).alias("_slice"), F.col("product_id").alias("product_a"))
+    b = sliced.select("order_id", F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)).alias("_slice"), F.col("product_id").alias("product_b"))
+    pairs = a.join(b, ["order_id", "_slice"]).where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
+    held = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    total = sizes.agg(F.count(F.lit(1)).alias("_orders"))  # one row
+    return (
+        pairs.join(held.select(F.col("product_id").alias("product_a"), F.col("n").alias("orders_a")), "product_a")
+        .join(held.select(F.col("product_id").alias("product_b"), F.col("n").alias("orders_b")), "product_b")
+        .crossJoin(total)
+        .withColumn("lift", F.col("orders_together") * F.col("_orders") / (F.col("orders_a") * F.col("orders_b")))
+        .select("product_a", "product_b", "orders_together", "orders_a", "orders_b", "lift")
+    )

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.hashing import row_hash
-from tidemark.schema import ROW_HASH, is_metadata
+from tidemark.schema import INGESTED_AT, ROW_HASH, is_metadata
 from tidemark.sources import tables
 
 OUTCOME = "__outcome"
@@ -34,11 +34,11 @@ def merged_columns(target_cols: list[str], source_cols: list[str]) -> list[str]:
     return [c for c in seen if not is_metadata(c)] + [c for c in seen if is_metadata(c)]
 
 
-def _conform(df: DataFrame, cols: list[str], types: dict[str, str]) -> DataFrame:
+def conform(df: DataFrame, cols: list[str], types: dict[str, str]) -> DataFrame:
     return df.select(*[(F.col(f"`{c}`") if c in df.columns else F.lit(None).cast(types[c])).alias(c) for c in cols])
 
 
-def _all_not_null(keys: list[str]) -> Column:
+def all_not_null(keys: list[str]) -> Column:
     cond = F.lit(True)
     for k in keys:
         cond = cond & F.col(k).isNotNull()
@@ -51,11 +51,11 @@ def merge_scd1(target: DataFrame, source: DataFrame, keys: list[str], hash_col:
         source = source.withColumn(hash_col, row_hash(source))
     cols = merged_columns(target.columns, source.columns)
     types = {**dict(source.dtypes), **dict(target.dtypes)}
-    t = _conform(target, cols, types)
-    s = _conform(source, cols, types)
+    t = conform(target, cols, types)
+    s = conform(source, cols, types)
     if hash_col not in target.columns:
         t = t.withColumn(hash_col, row_hash(t.drop(hash_col)))
-    has_key_t, has_key_s = _all_not_null(keys), _all_not_null(keys)
+    has_key_t, has_key_s = all_not_null(keys), all_not_null(keys)
     tk = t.where(has_key_t).alias("t")
     sk = s.where(has_key_s).alias("s")
     cond = None
@@ -79,9 +79,20 @@ def merge_scd1(target: DataFrame, source: DataFrame, keys: list[str], hash_col:
     return matched.unionByName(null_t).unionByName(null_s)
 
 
+def without_outdated(source: DataFrame, held: DataFrame, keys: list[str], or_equal: bool = False, order: str = INGESTED_AT) -> DataFrame:
+    """The rows of ``source`` whose key has no later ``order`` value in ``held`` (nor, with ``or_equal``, the same one).
+
+    Rows with a NULL key stay. Only the newest value of each key of ``held`` takes part.
+    """
+    newest = held.where(all_not_null(keys)).groupBy(*keys).agg(F.max(order).alias("_newest")).alias("h")
+    same_key = [F.col(f"s.`{k}`") == F.col(f"h.`{k}`") for k in keys]
+    later = F.col("_newest") >= F.col(f"s.`{order}`") if or_equal else F.col("_newest") > F.col(f"s.`{order}`")
+    return source.alias("s").join(newest, [*same_key, later], "left_anti")
+
+
 def check_unique_keys(source: DataFrame, keys: list[str]) -> None:
     """Raise :class:`DuplicateKeyError` when a non-NULL key occurs twice in ``source``."""
-    dup = source.where(_all_not_null(keys)).groupBy(*keys).count().where(F.col("count") > 1).limit(1).collect()
+    dup = source.where(all_not_null(keys)).groupBy(*keys).count().where(F.col("count") > 1).limit(1).collect()
     if dup:
         raise DuplicateKeyError(f"source holds duplicate keys, e.g. {dup[0].asDict()}")
 

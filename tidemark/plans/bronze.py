@@ -18,6 +18,7 @@ from tidemark.schema import (
     BATCH_ID,
     BRONZE_ERRORS,
     BRONZE_FIELDS,
+    BRONZE_OWN_COLUMNS,
     CORRUPT,
     DEFAULT_SOURCE_SYSTEM,
     INGESTED_AT,
@@ -25,7 +26,6 @@ from tidemark.schema import (
     SOURCE_FILE,
     SOURCE_SYSTEM,
     ddl,
-    is_metadata,
 )
 from tidemark.sources import tables
 from tidemark.sources.landing import read_lines, read_rows
@@ -65,7 +65,7 @@ def logical_order(columns: list[str]) -> list[str]:
 
 def declared_fields(spark: SparkSession, table: str) -> list[tuple[str, str]]:
     """The business fields of the bronze table: the schema that landing lines are parsed with."""
-    return [(f.name, f.dataType.simpleString()) for f in tables.table_schema(spark, table).fields if not is_metadata(f.name)]
+    return [(f.name, f.dataType.simpleString()) for f in tables.table_schema(spark, table).fields if f.name not in BRONZE_OWN_COLUMNS]
 
 
 def unclaimed_fields(fields: Iterable[tuple[str, str]], taken: set[str]) -> list[tuple[str, str]]:
@@ -85,7 +85,7 @@ def grow_schema(spark: SparkSession, table: str, lines: DataFrame) -> list[tuple
     Only the distinct new field names and their inferred types reach the driver.
     """
     schema = tables.table_schema(spark, table)
-    known = [(f.name, f.dataType.simpleString()) for f in schema.fields if not is_metadata(f.name)]
+    known = [(f.name, f.dataType.simpleString()) for f in schema.fields if f.name not in BRONZE_OWN_COLUMNS]
     taken = {f.name.lower() for f in schema.fields}
     inferred = infer_field_types(lines.select("line")).where(F.col("rows_present") > 0)
     found = inferred.where(~F.lower("field").isin(list(taken))).orderBy(F.desc("rows_present"), "field").collect()

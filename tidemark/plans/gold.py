@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import marts
+from tidemark.operators import gold_state, marts
+from tidemark.operators.change_log import current_rows, read_changes
 from tidemark.sources import tables
 
 
@@ -56,3 +57,16 @@ def refresh_daily_revenue(spark: SparkSession, table: str, orders: DataFrame, pr
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     return spark.table(table).select(*daily.columns)
+
+
+def start_category_sums(spark: SparkSession, silver: DataFrame, sums_table: str) -> None:
+    """Store the sums that :func:`refresh_category_gold` keeps up to date."""
+    tables.create_table(gold_state.customer_sums(silver), sums_table)
+
+
+def refresh_category_gold(spark: SparkSession, silver_table: str, keys: list[str], merge: int, sums_table: str, gold_table: str) -> DataFrame:
+    """Correct the category table for the rows that one appended merge into silver added and replaced."""
+    changes = read_changes(spark, silver_table, merge - 1)
+    gold_state.correct_sums(spark, sums_table, changes, current_rows(spark, silver_table, keys))
+    tables.create_table(gold_state.summary_from_sums(spark.table(sums_table)).coalesce(1), gold_table)
+    return spark.table(gold_table)

@@ -12,13 +12,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.timetext import utc_day
 from tidemark.operators import marts
 from tidemark.operators import quality as q
-from tidemark.operators.cleanse import add_silver_metadata, apply_types, dedup_latest, drop_bad_rows, since_mark
+from tidemark.operators.cleanse import add_silver_metadata, apply_types, dedup_latest, drop_bad_rows, since_mark, until
+from tidemark.operators.change_log import current_rows, merge_by_appending
+from tidemark.operators.row_rules import RowRule, gate_rows, listed_once, not_repeated
 from tidemark.operators.upsert import OUTCOME, merge_scd1, outcome_counts, upsert
-from tidemark.plans import gold, silver
+from tidemark.plans import gold, repairs, silver
 from tidemark.plans.bronze import create_bronze
 from tidemark.plans.tableset import DEFAULT_MARK, DEFAULT_RUN_TIME, table
+from tidemark.schema import INGESTED_AT
 from tidemark.session import new_database
 from tidemark.sources import tables
 
@@ -150,6 +154,45 @@ def quality_critical_halt(spark: SparkSession, folder: str, run_time: dt.datetim
     return spark.createDataFrame(rows, q.REPORT_SCHEMA + ", halted boolean, rows_written bigint")
 
 
+# Rows loaded up to this instant belong to the first of the two runs before the replay.
+REPLAY_SPLIT = dt.datetime(2025, 12, 1, tzinfo=dt.timezone.utc)
+
+
+def quarantine_replay(spark: SparkSession, folder: str, run_time: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """Two quarantining silver runs, then a replay of their quarantine under a higher amount limit."""
+    ws = Workspace(spark, "replay")
+    start_silver(spark, folder, ws)
+    bronze = table(spark, folder, "bronze_txn").where(F.col("transaction_id").isNotNull())
+    for rows, mark in ((until(bronze, REPLAY_SPLIT), DEFAULT_MARK), (bronze, REPLAY_SPLIT)):
+        silver.run_silver(
+            spark, rows, ws.silver, mark, run_time, on_breach="quarantine", quarantine_table=ws.silver_quarantine, merged_table=ws.silver_merged
+        )
+    if tables.table_exists(spark, ws.silver_quarantine):
+        amount = F.col("amount").try_cast("double")
+        relaxed = [q.QualityRule("order_amount_positive", amount > 0, 0.99), q.QualityRule("valid_order_date", amount.between(0, 9_999_999), 0.995)]
+        repairs.replay_quarantine(spark, ws.silver, ws.silver_quarantine, spark.table(ws.silver_merged), relaxed, SILVER_KEYS, run_time)
+    return spark.table(ws.silver)
+
+
+def rescued_field_backfill(spark: SparkSession, folder: str, field: str = "tip", run_time: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """Turn a rescued field into a bronze column and bring the rows that it kept out into silver."""
+    ws = Workspace(spark, "backfill")
+    start_bronze(spark, folder, ws)
+    start_silver(spark, folder, ws)
+    repairs.backfill_rescued_field(spark, ws.bronze, ws.silver, field, SILVER_KEYS, run_time)
+    return spark.table(ws.silver)
+
+
+def order_lines_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines that have no single product or repeat another line, kept out of the daily revenue."""
+    ws = Workspace(spark, "lines")
+    rules = [
+        RowRule("product_listed_once", listed_once("product_id", table(spark, folder, "products")), 0.995),
+        RowRule("line_not_repeated", not_repeated, 0.995),
+    ]
+    return gate_rows(spark, table(spark, folder, "store_orders"), rules, ws.order_lines, ws.order_lines_quarantine).quarantined
+
+
 # ---- gold ----------------------------------------------------------------------------------------
 
 
@@ -159,6 +202,28 @@ def silver_to_gold_category(spark: SparkSession, folder: str, mark: dt.datetime
     return gold.build_category_gold(spark, spark.table(ws.silver), ws.gold_category, n_files)
 
 
+def gold_refresh_from_changes(spark: SparkSession, folder: str, mark: dt.datetime = DEFAULT_MARK, run_time: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """Merge each load day into silver and correct the gold category table after it; returns the table as of each day."""
+    ws = Workspace(spark, "refreshed")
+    start_silver(spark, folder, ws)
+    gold.start_category_sums(spark, spark.table(ws.silver), ws.category_sums)
+    fresh = drop_bad_rows(since_mark(table(spark, folder, "bronze_txn"), mark)).withColumn("_load_day", utc_day(F.col(INGESTED_AT)))
+    for day in [r[0] for r in fresh.select("_load_day").distinct().orderBy("_load_day").collect()]:
+        rows = dedup_latest(fresh.where(F.col("_load_day") == F.lit(day)).drop("_load_day"), SILVER_KEYS)
+        merge = merge_by_appending(spark, ws.silver, add_silver_metadata(apply_types(rows), run_time), SILVER_KEYS)
+        summary = gold.refresh_category_gold(spark, ws.silver, SILVER_KEYS, merge, ws.category_sums, ws.gold_category)
+        tables.append(spark, summary.select(F.lit(day).alias("load_day"), "*"), ws.gold_by_day)
+    return spark.table(ws.gold_by_day)
+
+
+def silver_merge_by_appending(spark: SparkSession, folder: str, mark: dt.datetime = DEFAULT_MARK, run_time: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """The silver table after a merge that only appends what it changes."""
+    ws = Workspace(spark, "appended")
+    start_silver(spark, folder, ws)
+    merge_by_appending(spark, ws.silver, silver_source(table(spark, folder, "bronze_txn"), mark, run_time), SILVER_KEYS)
+    return current_rows(spark, ws.silver, SILVER_KEYS)
+
+
 def gold_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Fully replace the daily revenue table, one partition per order date."""
     ws = Workspace(spark, "daily")

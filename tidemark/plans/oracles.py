@@ -298,6 +298,54 @@ SELECT transaction_id, row_number() OVER (PARTITION BY transaction_id ORDER BY f
        row_number() OVER (PARTITION BY transaction_id ORDER BY last_loaded_at DESC, change_hash DESC) = 1 AS is_latest
 FROM v"""
 
+ORDER_LINES_GATE = """
+WITH once AS (SELECT product_id FROM products WHERE product_id IS NOT NULL GROUP BY product_id HAVING count(*) = 1),
+lines AS (
+  SELECT *, coalesce(product_id IN (SELECT product_id FROM once), false) AS listed,
+         row_number() OVER (PARTITION BY order_id, product_id, order_date, region, total_amount, quantity) = 1 AS single
+  FROM store_orders
+),
+rates AS (SELECT count_if(listed) / count(*) < 0.995 AS listed_breached, count_if(single) / count(*) < 0.995 AS single_breached FROM lines),
+tagged AS (
+  SELECT order_id, product_id, order_date, region, total_amount, quantity,
+         list_filter([CASE WHEN listed_breached AND NOT listed THEN 'product_listed_once' END,
+                      CASE WHEN single_breached AND NOT single THEN 'line_not_repeated' END], lambda r: r IS NOT NULL) AS _failed_rules
+  FROM lines, rates
+)
+SELECT * FROM tagged WHERE len(_failed_rules) > 0"""
+
+PRODUCTS_BOUGHT_TOGETHER = """
+WITH bought AS (SELECT DISTINCT order_id, product_id FROM store_orders WHERE product_id IS NOT NULL AND coalesce(quantity, 0) >= 0),
+held AS (SELECT product_id, count(*) AS n FROM bought GROUP BY product_id),
+pairs AS (
+  SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders_together
+  FROM bought a JOIN bought b ON a.order_id = b.order_id AND a.product_id < b.product_id GROUP BY ALL
+)
+SELECT product_a, product_b, orders_together, x.n AS orders_a, y.n AS orders_b,
+       orders_together * (SELECT count(DISTINCT order_id) FROM bought) / (x.n * y.n) AS lift
+FROM pairs JOIN held x ON x.product_id = product_a JOIN held y ON y.product_id = product_b"""
+
+MERCHANT_DAILY_ANOMALIES = """
+WITH dated AS (SELECT *, TRY_CAST(substring("timestamp", 1, 10) AS DATE) AS event_day FROM silver_txn),
+daily AS (
+  SELECT merchant, event_day, count(*) AS transactions,
+         coalesce(sum(CAST(amount AS DECIMAL(28, 8))), 0) AS revenue, count_if(status = 'declined') AS declined
+  FROM dated WHERE event_day IS NOT NULL GROUP BY merchant, event_day
+),
+known AS (
+  SELECT d.merchant, d.event_day, d.transactions, d.revenue, d.declined,
+         count(b.event_day) AS days, sum(b.revenue) AS earlier_revenue, sum(b.transactions) AS earlier_rows, sum(b.declined) AS earlier_declined
+  FROM daily d LEFT JOIN daily b
+    ON d.merchant IS NOT DISTINCT FROM b.merchant AND b.event_day BETWEEN d.event_day - 28 AND d.event_day - 1
+  GROUP BY ALL
+)
+SELECT merchant, event_day, transactions, CAST(revenue AS DOUBLE) AS revenue, declined / transactions AS declined_share,
+       CAST(earlier_revenue AS DOUBLE) / nullif(days, 0) AS avg_revenue, earlier_declined / earlier_rows AS avg_declined_share,
+       coalesce(revenue * days > 4 * earlier_revenue OR 4 * revenue * days < earlier_revenue, false) AS revenue_flag,
+       coalesce(declined * earlier_rows > 2 * earlier_declined * transactions, false) AS declined_flag
+FROM known"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name to reference SQL."""
     return {
@@ -336,4 +384,7 @@ def reference_sql() -> dict[str, str]:
         "gold_compact_clustered": CATEGORY_VALUE_SUMMARY,
         "landing_file_lineage": LANDING_FILE_LINEAGE,
         "silver_change_history": SILVER_CHANGE_HISTORY,
+        "order_lines_gate": ORDER_LINES_GATE,
+        "products_bought_together": PRODUCTS_BOUGHT_TOGETHER,
+        "merchant_daily_anomalies": MERCHANT_DAILY_ANOMALIES,
     }

@@ -328,3 +328,11 @@ def orders_without_product(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     return marts.product_duplicate_keys(table(spark, folder, "products"), table(spark, folder, "store_orders"))
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    return marts.products_bought_together(table(spark, folder, "store_orders"))
+
+
+def merchant_daily_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return marts.merchant_daily_anomalies(_silver(spark, folder))

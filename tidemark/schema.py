@@ -44,6 +44,9 @@ BRONZE_LINEAGE: list[tuple[str, str]] = [
 BRONZE_ERRORS: list[tuple[str, str]] = [(CORRUPT, "string"), (RESCUED, "string")]
 BRONZE_FIELDS: list[tuple[str, str]] = LANDING_FIELDS + BRONZE_LINEAGE + BRONZE_ERRORS
 
+# The columns that loading adds; any other name in landing data is a field of that data.
+BRONZE_OWN_COLUMNS: frozenset[str] = frozenset(n for n, _ in BRONZE_LINEAGE + BRONZE_ERRORS)
+
 # Silver casts: the columns the silver job types before merging.
 SILVER_CASTS: dict[str, str] = {
     "transaction_id": "string",

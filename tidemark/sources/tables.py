@@ -159,6 +159,17 @@ def overwrite_partition(spark: SparkSession, df: DataFrame, table: str, column:
     return int(obs.get["rows"])
 
 
+def overwrite_partitions(spark: SparkSession, df: DataFrame, table: str) -> None:
+    """Replace the partitions of ``table`` that ``df`` has rows of; the others stay."""
+    mode = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(mode)
+    spark.conf.set(mode, "dynamic")
+    try:
+        df.select(*table_schema(spark, table).fieldNames()).write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(mode, previous)
+
+
 def truncate(spark: SparkSession, table: str) -> None:
     """Remove every row and keep the schema."""
     spark.sql(f"TRUNCATE TABLE {table}")
@@ -187,8 +198,13 @@ def read_versioned(spark: SparkSession, table: str) -> tuple[int, DataFrame]:
 
 def table_version(spark: SparkSession, table: str) -> int:
     """How many staged replacements the table has had (0 for a table never replaced)."""
+    return number_property(spark, table, VERSION_PROPERTY)
+
+
+def number_property(spark: SparkSession, table: str, name: str) -> int:
+    """A table property that holds a whole number, 0 when it is unset."""
     props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
-    value = props.get(VERSION_PROPERTY, "0")
+    value = props.get(name, "0")
     return int(value) if value.isdigit() else 0
 
 
@@ -200,6 +216,7 @@ def replace_via_stage(
     num_buckets: int | None = None,
     observation: Observation | None = None,
     expected_version: int | None = None,
+    properties: dict[str, str] | None = None,
 ) -> int:
     """Write ``df`` to a staged table, then swap it in for ``table``; returns the new version.
 
@@ -210,6 +227,7 @@ def replace_via_stage(
     with :class:`ConcurrentChangeError` when another writer swapped in between, so the
     caller can recompute from the new state. The check and swap are serialised between
     writers of this application; writers in other applications need an external lock.
+    ``properties`` are set on the new table before it is swapped in.
     Unpartitioned tables only: renaming partitioned tables would lose partitions.
     """
     suffix = uuid.uuid4().hex[:10]
@@ -221,7 +239,8 @@ def replace_via_stage(
         if expected_version is not None and current != expected_version:
             spark.sql(f"DROP TABLE IF EXISTS {staged}")
             raise ConcurrentChangeError(f"{table} moved from version {expected_version} to {current}")
-        spark.sql(f"ALTER TABLE {staged} SET TBLPROPERTIES ('{VERSION_PROPERTY}' = '{current + 1}')")
+        entries = {VERSION_PROPERTY: current + 1, **(properties or {})}
+        spark.sql(f"ALTER TABLE {staged} SET TBLPROPERTIES ({', '.join(f"'{k}' = '{v}'" for k, v in entries.items())})")
         if exists:
             spark.sql(f"ALTER TABLE {table} RENAME TO {old}")
             spark.sql(f"ALTER TABLE {staged} RENAME TO {table}")

@@ -9,6 +9,7 @@ import pytest
 from tidemark.plans.bronze import ingest_batch
 from tidemark.plans.gold import compact_clustered
 from tidemark.plans.silver import run_silver_from_saved_mark
+from tidemark.sources import tables
 from tidemark.streaming.ingest import ingest_stream
 
 UTC = dt.timezone.utc
@@ -71,7 +72,7 @@ def test_files_with_columns_land_with_lineage(spark, db, tmp_path, file_format,
         assert (load(), load()) == (3, 0)
     else:
         load = lambda **more: ingest_batch(spark, table, land, dt.datetime(2025, 12, 1, tzinfo=UTC), file_format=file_format, **more)
-        assert (load(), load(), spark.table(table).count(), load(overwrite=True)) == (3, 3, 6, 3)
+        assert (load(), load(), spark.table(table).count(), load(mode="overwrite")) == (3, 3, 6, 3)
     found = {r["transaction_id"]: r for r in spark.table(table).collect()}
     assert spark.table(table).count() == len(found) == 3
     assert found["a"]["amount"] == 5.5 and found["a"]["_rescued_data"] is None and int(found["a"]["score"]) == 7
@@ -79,6 +80,47 @@ def test_files_with_columns_land_with_lineage(spark, db, tmp_path, file_format,
     assert all(r["_bronze_source_file"].endswith(file_format) and r["_bronze_batch_id"] and r["_corrupt_record"] is None for r in found.values())
 
 
+@pytest.mark.parametrize("stream", [False, True])
+def test_csv_files_with_different_headers_load_together(spark, db, tmp_path, stream):
+    table, land = f"{db}.bronze", tmp_path / "land"
+    write(land / "a.csv", ["transaction_id,amount,note", 'a,1.5," x, ""y""', 'z"', "b,2,,"])
+    write(land / "b.csv", ["new,note,transaction_id", "007,,c", "8,text,d,extra"])
+    load = lambda: ingest_stream(spark, table, str(land), str(tmp_path / "cp"), file_format="csv").rows
+    if not stream:
+        load = lambda: ingest_batch(spark, table, str(land), dt.datetime(2025, 12, 1, tzinfo=UTC), file_format="csv")
+    assert load() == 4
+    got = {r["transaction_id"]: (r["amount"], r["note"], r["new"]) for r in spark.table(table).where("_corrupt_record IS NULL").collect()}
+    assert got == {"a": (1.5, ' x, "y"\nz', None), "b": (2.0, None, None), "c": (None, None, "007")}
+    assert [r[0] for r in spark.table(table).where("transaction_id IS NULL").select("_corrupt_record").collect()] == ["8,text,d,extra"]
+    if stream:
+        write(land / "c.csv", ["later,transaction_id", "1,e"], age_days=50)
+        assert (load(), load()) == (1, 0)
+        assert spark.table(table).where("later = '1' AND transaction_id = 'e'").count() == 1
+
+
+def test_documents_load_whole(spark, db, tmp_path):
+    land = tmp_path / "land"
+    texts = {"one": '{"transaction_id": "a", "extra": "x"}', "many": '[{"transaction_id": "b"},\n {"transaction_id": "b"}]', "none": "[]", "blank": " \n", "numbers": "[1, 2]", "broken": '{"transaction_id":\n'}
+    for name, text in texts.items():
+        write(land / f"{name}.json", [text])
+    assert ingest_batch(spark, f"{db}.bronze", str(land), file_format="json_document") == 5
+    rows = spark.table(f"{db}.bronze").collect()
+    assert sorted((r["transaction_id"], r["extra"]) for r in rows if r["transaction_id"]) == [("a", "x"), ("b", None), ("b", None)]
+    assert sorted(r["_corrupt_record"] for r in rows if not r["transaction_id"]) == ["[1, 2]\n", '{"transaction_id":\n\n']
+
+
+def test_save_modes(spark, db, tmp_path):
+    write(tmp_path / "land" / "a.json", ['{"transaction_id": "a"}', '{"transaction_id": "b"}'])
+    load = lambda table, mode: ingest_batch(spark, f"{db}.{table}", str(tmp_path / "land"), mode=mode)
+    assert [load(m, m) for m in ("append", "overwrite", "ignore", "error")] == [2, 2, 2, 2]
+    assert [load(m, m) for m in ("append", "overwrite", "ignore")] == [2, 2, 0]
+    with pytest.raises(tables.TableExistsError):
+        load("error", "error")
+    assert [spark.table(f"{db}.{m}").count() for m in ("append", "overwrite", "ignore", "error")] == [4, 2, 2, 2]
+    with pytest.raises(ValueError):
+        load("append", "upsert")
+
+
 def test_numbers_that_a_field_cannot_hold_are_rescued(spark, db, tmp_path):
     table = f"{db}.bronze"
     for day, value in enumerate(["7L", "7.5d"]):

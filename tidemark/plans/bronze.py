@@ -28,7 +28,7 @@ from tidemark.schema import (
     ddl,
 )
 from tidemark.sources import tables
-from tidemark.sources.landing import read_lines, read_rows
+from tidemark.sources.landing import read_document_lines, read_lines, read_rows
 
 
 def batch_id_for(source_system: str, load_time: dt.datetime) -> str:
@@ -170,24 +170,33 @@ def ingest_batch(
     source_system: str = DEFAULT_SOURCE_SYSTEM,
     evolve: bool = True,
     file_format: str = "json",
-    overwrite: bool = False,
+    mode: str = "append",
 ) -> int:
     """Load every file under ``landing_path`` into bronze; returns the rows written.
 
-    ``file_format`` is json (an object on each line), csv, parquet or orc. With ``overwrite``
-    the new rows replace all earlier ones. For JSON, one scan infers new fields, one job parses, writes and counts the rows. While it runs
+    ``file_format`` is json (an object on each line), json_document (one object or array of
+    objects in each file), csv, parquet or orc. If the table exists, ``mode`` append adds the
+    rows, overwrite replaces all earlier ones, ignore writes nothing, and error raises
+    ``TableExistsError``; if not, each creates it. For JSON, one scan infers new fields, one job parses, writes and counts the rows. While it runs
     the load is registered as in flight, so a silver run in this application does not
     move its mark past rows that are still being written.
     """
+    if mode not in ("append", "overwrite", "ignore", "error"):
+        raise ValueError(f"unknown mode {mode!r}")
     load_time = load_time or dt.datetime.now(dt.timezone.utc)
     if not tables.table_exists(spark, table):
         create_bronze(spark, table)
+    elif mode == "ignore":
+        return 0
+    elif mode == "error":
+        raise tables.TableExistsError(f"{table} exists")
     with tables.load_in_flight(table, load_time):
         batch_id = batch_id_for(source_system, load_time)
-        if file_format == "json":
-            lines = read_lines(spark, landing_path).select("line", SOURCE_FILE)
+        if file_format in ("json", "json_document"):
+            read = read_lines if file_format == "json" else read_document_lines
+            lines = read(spark, landing_path).select("line", SOURCE_FILE)
             rows = bronze_rows(spark, table, lines, load_time, source_system, batch_id, evolve)
         else:
             landed = read_rows(spark, landing_path, file_format)
             rows = bronze_columns(spark, table, landed, load_time, source_system, batch_id, evolve)
-        return tables.append(spark, rows, table, evolve, overwrite)
+        return tables.append(spark, rows, table, evolve, overwrite=mode == "overwrite")

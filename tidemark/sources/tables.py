@@ -22,6 +22,10 @@ class SchemaConflictError(Exception):
     """An append whose column types cannot be widened losslessly to the table's."""
 
 
+class TableExistsError(Exception):
+    """A load that may only create its table found one."""
+
+
 _INTEGRAL_RANK = {T.ByteType: 1, T.ShortType: 2, T.IntegerType: 3, T.LongType: 4}
 
 

@@ -12,14 +12,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.timetext import utc_day
+from tidemark.functions.timetext import utc_day, written_day
 from tidemark.operators import marts
 from tidemark.operators import quality as q
 from tidemark.operators.cleanse import add_silver_metadata, apply_types, dedup_latest, drop_bad_rows, since_mark, until
 from tidemark.operators.change_log import current_rows, merge_by_appending
 from tidemark.operators.row_rules import RowRule, gate_rows, listed_once, not_repeated
 from tidemark.operators.upsert import OUTCOME, merge_scd1, outcome_counts, upsert
-from tidemark.plans import gold, repairs, silver
+from tidemark.plans import gold, layout, repairs, silver
 from tidemark.plans.bronze import create_bronze
 from tidemark.plans.tableset import DEFAULT_MARK, DEFAULT_RUN_TIME, table
 from tidemark.schema import INGESTED_AT
@@ -193,6 +193,13 @@ def order_lines_gate(spark: SparkSession, folder: str) -> DataFrame:
     return gate_rows(spark, table(spark, folder, "store_orders"), rules, ws.order_lines, ws.order_lines_quarantine).quarantined
 
 
+def silver_cluster_by_columns(spark: SparkSession, folder: str, n_files: int = 100) -> DataFrame:
+    """Silver rewritten so that a filter on a customer and one on an event day each read few files."""
+    ws = Workspace(spark, "clustered")
+    start_silver(spark, folder, ws)
+    return layout.cluster_by_columns(spark, ws.silver, F.col("user_id"), written_day(F.col("timestamp")), n_files)
+
+
 # ---- gold ----------------------------------------------------------------------------------------
 
 

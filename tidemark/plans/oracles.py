@@ -345,6 +345,56 @@ SELECT merchant, event_day, transactions, CAST(revenue AS DOUBLE) AS revenue, de
        coalesce(declined * earlier_rows > 2 * earlier_declined * transactions, false) AS declined_flag
 FROM known"""
 
+_DATED_CUSTOMERS = """
+dated AS (
+  SELECT *, TRY_CAST(left("timestamp", 10) AS DATE) AS day FROM silver_txn
+  WHERE user_id IS NOT NULL AND regexp_full_match(left("timestamp", 10), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+)"""
+
+CUSTOMER_WEEKLY_RETENTION = f"""
+WITH {_DATED_CUSTOMERS},
+active AS (SELECT DISTINCT user_id, CAST(date_trunc('week', day) AS DATE) AS week FROM dated WHERE day IS NOT NULL),
+cohorts AS (SELECT user_id, min(week) AS cohort_week FROM active GROUP BY user_id),
+sizes AS (SELECT cohort_week, count(*) AS cohort_customers FROM cohorts GROUP BY cohort_week)
+SELECT cohort_week, CAST((week - cohort_week) // 7 AS INT) AS weeks_since, any_value(cohort_customers) AS cohort_customers,
+       count(*) AS active_customers, count(*) / any_value(cohort_customers) AS retention
+FROM active JOIN cohorts USING (user_id) JOIN sizes USING (cohort_week) GROUP BY ALL"""
+
+CUSTOMER_RFM_SCORES = f"""
+WITH {_DATED_CUSTOMERS},
+customers AS (
+  SELECT user_id, max(day) AS last_day, count(transaction_id) AS transactions,
+         coalesce(sum(round(CAST(amount AS DECIMAL(28, 8)), 2)), 0) AS spend
+  FROM dated WHERE day IS NOT NULL GROUP BY user_id
+)
+SELECT user_id, CAST((SELECT max(last_day) FROM customers) - last_day AS INT) AS recency_days, transactions, CAST(spend AS DOUBLE) AS spend,
+       CAST(1 + 5 * (rank() OVER (ORDER BY last_day) - 1) // count(*) OVER () AS INT) AS recency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY transactions) - 1) // count(*) OVER () AS INT) AS frequency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY spend) - 1) // count(*) OVER () AS INT) AS spend_score
+FROM customers"""
+
+CUSTOMER_VELOCITY_ALERTS = """
+WITH timed AS (
+  SELECT *, TRY_CAST("timestamp" AS TIMESTAMP) AS event_time FROM silver_txn
+  WHERE user_id IS NOT NULL AND regexp_full_match("timestamp", '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?')
+),
+found AS (
+  SELECT transaction_id, user_id, event_time, amount, count(*) OVER w AS transactions,
+         CAST(sum(CAST(amount AS DECIMAL(28, 8))) OVER w AS DOUBLE) AS window_amount,
+         count(*) FILTER (status = 'declined') OVER w AS declined, count(DISTINCT merchant_country) OVER w AS countries
+  FROM timed WHERE event_time IS NOT NULL
+  WINDOW w AS (PARTITION BY user_id ORDER BY event_time RANGE BETWEEN INTERVAL 10 MINUTES PRECEDING AND CURRENT ROW)
+)
+SELECT * FROM found WHERE transactions >= 3"""
+
+LINKED_CUSTOMERS = """
+WITH RECURSIVE used AS (SELECT DISTINCT user_id, email FROM silver_txn WHERE user_id IS NOT NULL AND email <> ''),
+links AS (SELECT DISTINCT a.user_id AS a, b.user_id AS b FROM used a JOIN used b USING (email) WHERE a.user_id <> b.user_id),
+reached AS (SELECT a AS user_id, b AS other FROM links UNION SELECT r.user_id, l.b FROM reached r JOIN links l ON r.other = l.a),
+groups AS (SELECT user_id, min(other) AS group_id, count(*) AS group_customers FROM reached GROUP BY user_id),
+shared AS (SELECT user_id, count(*) AS shared_emails FROM used JOIN (SELECT email FROM used GROUP BY email HAVING count(*) > 1) USING (email) GROUP BY user_id)
+SELECT user_id, group_id, group_customers, shared_emails FROM groups JOIN shared USING (user_id)"""
+
 
 def reference_sql() -> dict[str, str]:
     """Query name to reference SQL."""
@@ -387,4 +437,8 @@ def reference_sql() -> dict[str, str]:
         "order_lines_gate": ORDER_LINES_GATE,
         "products_bought_together": PRODUCTS_BOUGHT_TOGETHER,
         "merchant_daily_anomalies": MERCHANT_DAILY_ANOMALIES,
+        "customer_weekly_retention": CUSTOMER_WEEKLY_RETENTION,
+        "customer_rfm_scores": CUSTOMER_RFM_SCORES,
+        "customer_velocity_alerts": CUSTOMER_VELOCITY_ALERTS,
+        "linked_customers": LINKED_CUSTOMERS,
     }

@@ -1,7 +1,7 @@
 """Read-only jobs over a folder of layer tables; each takes ``(spark, folder)`` and returns a DataFrame.
 
 They read ``landing_lines``, ``bronze_txn``, ``silver_txn``, ``store_orders`` and
-``products`` and never write.
+``products`` and write no tables.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.hashing import with_row_hash
 from tidemark.functions.jsonfields import infer_field_types, is_blank, object_map
 from tidemark.functions.timetext import arrival_day, event_day
-from tidemark.operators import audit, marts
+from tidemark.operators import audit, customers, marts
 from tidemark.operators import quality as q
 from tidemark.operators.cleanse import apply_types, dedup_latest, drop_bad_rows, since_mark, until
 from tidemark.plans.tableset import DEFAULT_MARK, table
@@ -336,3 +336,26 @@ def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
 
 def merchant_daily_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return marts.merchant_daily_anomalies(_silver(spark, folder))
+
+
+# ---- customers -----------------------------------------------------------------------------------
+
+
+def customer_weekly_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many customers of each starting week come back in later weeks."""
+    return customers.weekly_retention(_silver(spark, folder))
+
+
+def customer_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers scored from 1 to 5 by how recently, how often and for how much they buy."""
+    return customers.rfm_scores(_silver(spark, folder))
+
+
+def customer_velocity_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions by which a customer reaches three or more within ten minutes."""
+    return customers.velocity_alerts(_silver(spark, folder))
+
+
+def linked_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer accounts grouped by shared email addresses, directly or through other accounts."""
+    return customers.linked_customers(_silver(spark, folder))

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.session import new_run_dir
+
 
 class SchemaConflictError(Exception):
     """An append whose column types cannot be widened losslessly to the table's."""
@@ -126,6 +128,16 @@ def create_table(
     w.saveAsTable(table)
 
 
+def written_once(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a new folder that the cluster shares and return a frame that reads it.
+
+    Later steps then start from files that outlive any executor.
+    """
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def append(spark: SparkSession, df: DataFrame, table: str, evolve: bool = True, overwrite: bool = False) -> int:
     """Append ``df`` (creating the table if absent) and return the rows written, in one job.
 

@@ -11,7 +11,7 @@ import datetime as dt
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.jsonfields import infer_field_types, parse_json_objects
@@ -52,9 +52,29 @@ def lean_optimizer(session: SparkSession):
         yield
     finally:
         session.conf.set(_CONSTRAINTS, previous)
+
+
+@contextlib.contextmanager
+def stream_settings(session: SparkSession):
+    """What a stream with a large state copies when it starts: the lean optimizer, and state kept on disk."""
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    previous = session.conf.get(provider)
+    session.conf.set(provider, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        with lean_optimizer(session):
+            yield
+    finally:
+        session.conf.set(provider, previous)
+
+
 LINE_ORDER = [FILE_MTIME, SOURCE_FILE, "line_no"]
 
 
+def _own_key_without_id() -> Column:
+    """A key of its own for each line without a transaction id, NULL for the others."""
+    return F.when(F.col("transaction_id").isNull(), F.struct(*LINE_ORDER))
+
+
 def _clean_parsed(batch: DataFrame, fields: list[tuple[str, str]]) -> DataFrame:
     """Numbered lines of a micro-batch parsed against ``fields``; corrupt and rescued lines dropped."""
     numbered = read_numbered_lines(batch)
@@ -82,7 +102,7 @@ def stream_to_silver(
 
     Files arrive in modification order, so a later micro-batch holds later lines and
     replaces earlier versions; inside a micro-batch the latest line per id wins by file
-    modification time, file path and line number. Re-merging a replayed micro-batch
+    modification time, file path and line number. Lines without an id are all kept. Re-merging a replayed micro-batch
     leaves silver as it was. Returns the rows merged.
     """
     clock = clock or (lambda: dt.datetime.now(dt.timezone.utc))
@@ -109,7 +129,7 @@ def stream_to_silver(
         # Parsed once and kept: the merge below builds on these columns, and an unbroken
         # plan would hand the optimizer the parser's expressions inlined many times over.
         rows = _clean_parsed(cached, fields).persist(StorageLevel.MEMORY_AND_DISK)
-        w = Window.partitionBy("transaction_id").orderBy(*[F.col(c).desc() for c in LINE_ORDER])
+        w = Window.partitionBy("transaction_id", _own_key_without_id()).orderBy(*[F.col(c).desc() for c in LINE_ORDER])
         latest = rows.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
         bid = stream_batch_id(source_system, checkpoint, batch_no)
         shaped = with_lineage(latest.drop(FILE_MTIME, "line_no"), started, source_system, bid)
@@ -140,36 +160,44 @@ def first_seen(
 ) -> DataFrame:
     """Pass each transaction id on once: the fields of its first line ever seen.
 
-    The output table is partitioned by micro-batch number and doubles as the record of
-    ids already emitted: a micro-batch keeps its first line per id, drops ids emitted by
-    earlier micro-batches (anti join), and overwrites its own partition, so a replay
-    yields the same rows. With ``keep_null_ids`` every NULL-id line is passed on as well.
+    The stream's state holds each id with its first line and the micro-batch that brought it,
+    so a micro-batch looks up its own ids only, and passes on those that it brought. Of one
+    micro-batch the first line by file modification time, path and line number counts. With
+    ``keep_null_ids`` every NULL-id line is passed on as well.
+
+    Each micro-batch overwrites its own partition of ``out_table``, so a repeated one adds
+    nothing. A new checkpoint has seen no ids: it passes all of them on again, into other partitions.
     """
     files = read_whole_files(spark, landing_path, stream=True, max_files_per_trigger=max_files_per_trigger)
+    lines = _clean_parsed(files, LANDING_FIELDS).withColumn("_batch_time", F.current_timestamp())
+    keys = ["transaction_id"]
+    if keep_null_ids:
+        lines = lines.withColumn("_line", _own_key_without_id())
+        keys.append("_line")
+    else:
+        lines = lines.where(F.col("transaction_id").isNotNull())
+    # In a stream the current time is that of the micro-batch, also when it is repeated after a failure.
+    values = [*LINE_ORDER, *[n for n, _ in LANDING_FIELDS]]
+    seen = lines.groupBy(*keys).agg(F.min(F.struct(*values)).alias("_first"), F.min("_batch_time").alias("_since"))
+    fresh = seen.where(F.col("_since") == F.current_timestamp()).select("_first.*")
 
     def handle(batch: DataFrame, batch_no: int) -> None:
-        with lean_optimizer(batch.sparkSession):
-            emit_first(batch, batch_no)
-
-    def emit_first(batch: DataFrame, batch_no: int) -> None:
         session = batch.sparkSession
-        rows = _clean_parsed(batch, LANDING_FIELDS)
-        keyed = rows.where(F.col("transaction_id").isNotNull())
-        w = Window.partitionBy("transaction_id").orderBy(*[F.col(c).asc() for c in LINE_ORDER])
-        first = keyed.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
-        if tables.table_exists(session, out_table):
-            seen = session.table(out_table).where(F.col(STREAM_BATCH) < F.lit(batch_no)).select("transaction_id").where(
-                F.col("transaction_id").isNotNull()
-            )
-            first = first.join(seen, "transaction_id", "left_anti")
-        if keep_null_ids:
-            first = first.unionByName(rows.where(F.col("transaction_id").isNull()))
-        out = first.withColumn(STREAM_BATCH, F.lit(batch_no).cast("bigint"))
+        name = stream_batch_id("first_seen", checkpoint, batch_no)
+        out = batch.withColumn(STREAM_BATCH, F.lit(name))
         if not tables.table_exists(session, out_table):
             tables.create_table(session.createDataFrame([], out.schema), out_table, partition_by=[STREAM_BATCH])
-        tables.overwrite_partition(session, out, out_table, STREAM_BATCH, str(batch_no))
+        tables.overwrite_partition(session, out, out_table, STREAM_BATCH, name)
 
-    run_available_now(files, checkpoint, handle)
+    with stream_settings(spark):
+        query = (
+            fresh.writeStream.outputMode("update")
+            .foreachBatch(handle)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+    query.awaitTermination()
     spark.catalog.refreshTable(out_table)
     return spark.table(out_table)
 

@@ -13,7 +13,6 @@ from pyspark.sql.window import Window
 
 from tidemark.session import new_run_dir
 
-WHITE_SPACE = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 
 

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import math
 from collections.abc import Iterator
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SIGNATURE = 64
@@ -48,14 +49,14 @@ def likeness(a: np.ndarray, b: np.ndarray, size: int = SIGNATURE) -> float:
     return float(np.isin(least, np.intersect1d(a, b, True)).mean()) if len(least) else 1.0
 
 
-def fingerprint_edits(docs: DataFrame, range_bytes: int = 12_000_000, max_ranges: int = 4000) -> DataFrame:
+def fingerprint_edits(docs: DataFrame, range_bytes: int = 12_000_000, max_ranges: int = 250_000) -> DataFrame:
     """Fingerprint every whole text and an edited copy, and compare both with the next document.
 
     Documents stand in descending order of ``doc_id`` (nulls last, equal ids by text), the first
     one following the last. The edited text has its last half replaced by as many characters
     from the start of the next document. Returns ``doc_id``, ``n_chars``, ``edited_sha256``,
     ``fingerprint``, ``edited_fingerprint``, ``near_edited`` and ``near_next``. A null text
-    counts as empty; two empty texts are wholly alike, and an empty and another text not at all.
+    counts as empty; ids must be numbers; two empty texts are wholly alike, and an empty and another text not at all.
 
     The order is cut into ranges of ``doc_id`` of about ``range_bytes``, or into ``max_ranges``
     longer ones. Each range also gets the first document of the following one, so a task streams
@@ -85,12 +86,19 @@ def fingerprint_edits(docs: DataFrame, range_bytes: int = 12_000_000, max_ranges
     return ordered.mapInArrow(_compare_neighbours, schema)
 
 
-def _cuts_below(cuts: list[float]):
-    """How many of the sorted ``cuts`` are at most ``doc_id``."""
+def _cuts_below(cuts: list[float]) -> Column:
+    """How many of the sorted ``cuts`` are at most ``doc_id``.
+
+    The cuts stand in rows of equal length; only the last row that begins at or below the id is searched.
+    """
     if not cuts:
         return F.lit(0)
-    held = F.array(*[F.lit(int(c)) for c in cuts])
-    return F.size(F.filter(held, lambda c: c <= F.col("doc_id")))
+    width = math.isqrt(len(cuts)) + 1
+    rows = [[int(c) for c in cuts[i : i + width]] for i in range(0, len(cuts), width)]
+    held = lambda numbers, kind: F.from_json(F.lit(json.dumps(numbers)), kind)
+    below = lambda values: F.size(F.filter(values, lambda c: c <= F.col("doc_id")))
+    full = below(held([r[0] for r in rows], "array<bigint>")) - 1
+    return F.when(full < 0, 0).otherwise(full * width + below(F.get(held(rows, "array<array<bigint>>"), full)))
 
 
 class _Document:

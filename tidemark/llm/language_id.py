@@ -13,6 +13,8 @@ from pyspark.sql.window import Window
 
 UNDETERMINED = "und"
 _CHUNK = 1_000_000
+#: Stands between joined texts; this code point is never a character.
+_BREAK = "\U0010ffff"
 
 
 @lru_cache(1)
@@ -24,16 +26,26 @@ def _grams(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams of one to three characters in ``text`` and how often each occurs.
 
     A gram is the code points of its characters, 21 bits each. Every run of other characters
-    than letters is one space, and no gram is a lone space.
+    than letters is one space, and no gram is a lone space or reaches across ``_BREAK``. Long
+    texts are read in pieces; the last two characters of each go before the next.
     """
     found: list[tuple[np.ndarray, np.ndarray]] = []
-    for at in range(0, max(1, len(text)), _CHUNK):
-        codes = np.frombuffer(f" {text[at : at + _CHUNK]} ".lower().encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
-        codes = np.where(_letters()[codes], codes, np.uint64(32))
+    text = f" {text} ".lower()
+    tail = np.empty(0, np.uint64)
+    for at in range(0, len(text), _CHUNK):
+        codes = np.frombuffer(text[at : at + _CHUNK].encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
+        codes = np.where(_letters()[codes], codes, np.where(codes == ord(_BREAK), np.uint64(0), np.uint64(32)))
+        codes = np.concatenate([tail, codes])
         codes = codes[np.append(True, (codes[1:] != 32) | (codes[:-1] != 32))]
+        old, inside = len(tail), codes != 0
+        pairs = inside[:-1] & inside[1:]
+        triples = pairs[:-1] & inside[2:]
         two = codes[:-1] << np.uint64(21) | codes[1:]
         three = two[:-1] << np.uint64(21) | codes[2:]
-        found.append(np.unique(np.concatenate([codes[codes != 32], two, three]), return_counts=True))
+        pairs[: max(0, old - 1)] = triples[: max(0, old - 2)] = False
+        new = codes[old:]
+        found.append(np.unique(np.concatenate([new[(new != 32) & (new != 0)], two[pairs], three[triples]]), return_counts=True))
+        tail = codes[-2:]
     return found[0] if len(found) == 1 else _merged(found)
 
 
@@ -67,9 +79,9 @@ def learn_profiles(docs: DataFrame, size: int = 400) -> DataFrame:
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
                 texts.setdefault(lang, []).append(text)
                 if sum(map(len, texts[lang])) > _CHUNK:
-                    held.setdefault(lang, []).append(_grams(" ".join(texts.pop(lang))))
+                    held.setdefault(lang, []).append(_grams(f" {_BREAK} ".join(texts.pop(lang))))
             for lang, rest in texts.items():
-                held.setdefault(lang, []).append(_grams(" ".join(rest)))
+                held.setdefault(lang, []).append(_grams(f" {_BREAK} ".join(rest)))
             for lang in [x for x, parts in held.items() if sum(len(g) for g, _ in parts) > 2_000_000]:
                 yield out(lang)
         for lang in list(held):

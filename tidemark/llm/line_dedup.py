@@ -72,7 +72,8 @@ def repeated_lines(docs: DataFrame, words_per_edit: int = 10) -> DataFrame:
     Lines are ordered by ``doc_id`` and place. A line repeats an earlier one if their words are
     the same, or if both have ``words_per_edit`` words or more and one word was changed, added
     or left out. The kept line named is the earliest such one. Lines without words never
-    repeat, null texts have no lines, and documents with a null id are left alone.
+    repeat, null texts have no lines, and documents with a null id are left alone. Other ids must
+    be unique, since they say where a line stands.
 
     Equal lines are settled first by an aggregate, so however often a line occurs it goes on
     once. Of those, only lines that share half of their words with another emit variants.
@@ -98,9 +99,8 @@ def repeated_lines(docs: DataFrame, words_per_edit: int = 10) -> DataFrame:
     candidates = (
         docs.select("doc_id", "text")
         .join(wanted, "doc_id")
-        .select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"), "_lines")
-        .where(F.array_contains("_lines", F.col("line_no")))
-        .select(here.alias("at"), _words(F.col("line")).alias("words"))
+        .select("doc_id", F.explode(bind(F.split("text", "\n"), lambda lines: F.transform("_lines", lambda i: F.struct(i.alias("line_no"), F.get(lines, i).alias("line"))))).alias("x"))
+        .select(F.struct("doc_id", "x.line_no").alias("at"), _words(F.col("x.line")).alias("words"))
         .withColumn("variants", deletion_keys(F.col("words")))
     )
     candidates = staged(candidates, "near-lines")
@@ -126,14 +126,24 @@ def repeated_lines(docs: DataFrame, words_per_edit: int = 10) -> DataFrame:
     )
 
 
+def _without_places(lines: Column, gone: Column) -> Column:
+    """``lines`` without those at the sorted places ``gone``: the stretches between them, put together."""
+
+    def stretch(i: Column) -> Column:
+        before = F.coalesce(F.get(gone, i - 1), F.lit(-1))
+        return F.slice(lines, before + 2, F.coalesce(F.get(gone, i), F.size(lines)) - before - 1)
+
+    return F.flatten(F.transform(F.sequence(F.lit(0), F.size(gone)), stretch))
+
+
 def remove_lines(docs: DataFrame, repeated: DataFrame) -> DataFrame:
     """The documents without their ``repeated`` lines, with the columns of ``docs``.
 
     ``n_chars``, where there is one, follows the text. A document that keeps no word because
     all of its lines stand in others is left out; one that had none to begin with stays.
     """
-    gone = repeated.groupBy("doc_id").agg(F.collect_set("line_no").alias("_gone")).withColumnRenamed("doc_id", "_doc_id")
-    rest = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_gone", i)), "\n")
+    gone = repeated.groupBy("doc_id").agg(F.sort_array(F.collect_set("line_no")).alias("_gone")).withColumnRenamed("doc_id", "_doc_id")
+    rest = F.array_join(bind(F.split("text", "\n"), lambda lines: _without_places(lines, F.col("_gone"))), "\n")
     out = docs.join(gone, F.col("doc_id") == F.col("_doc_id"), "left").withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(rest))
     out = out.where(F.col("_gone").isNull() | F.col("text").rlike(WORD))
     if "n_chars" in docs.columns:

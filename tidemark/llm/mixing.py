@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tidemark.llm.common import WHITE_SPACE, WORD, hash_bucket, order_hash, running_start, staged
+from tidemark.llm.common import WORD, hash_bucket, order_hash, running_start, staged
 
 GOLDEN = (math.sqrt(5) - 1) / 2
 
@@ -129,8 +129,9 @@ def mix_documents(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share
     numbered = staged(docs.withColumns({"_row": F.monotonically_increasing_id(), "_size": word_count()}), "mixed")
     sized = numbered.select(F.col("_row").alias("row"), "doc_id", "source", F.col("_size").alias("size"))
     targets = staged(source_targets(sized, weights, share, most), "targets")
-    copies = mix(sized, targets, most).groupBy("row", "copy").agg(F.sum("words").alias("_words"), F.min("slot").alias("_slot"))
-    cut = F.array_join(F.slice(F.split(F.ltrim("text"), WHITE_SPACE), 1, F.col("_words").cast("int")), " ")
+    copies = mix(sized, targets, most).groupBy(F.col("row").alias("_of"), F.col("copy").alias("_copy")).agg(F.sum("words").alias("_words"), F.min("slot").alias("_slot"))
+    words_with_space_before = F.split("text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
+    cut = F.array_join(F.slice(words_with_space_before, 1, F.col("_words").cast("int")), "")
     text = F.when(F.col("_words") < F.col("_size"), cut).otherwise(F.col("text"))
-    mixed = numbered.join(copies, F.col("_row") == F.col("row")).withColumn("text", text)
-    return mixed.orderBy("_slot", "_row", "copy").select(*docs.columns)
+    mixed = numbered.join(copies, F.col("_row") == F.col("_of")).withColumn("text", text)
+    return mixed.orderBy("_slot", "_row", "_copy").select(*docs.columns)

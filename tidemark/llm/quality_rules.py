@@ -11,8 +11,10 @@ from tidemark.llm.common import WORD, bind
 SENTENCE_END = r"""[.!?:;,…。][\x22'”’»)\]]*\s*$"""
 # Menus, breadcrumbs and table rows: several short items between bars or arrows.
 NAVIGATION = r"(?:[|»›>•][^|»›>•]*){3}"
+BAR = r"[|»›>•]"
 # Words glued to symbols, or shouted with repeated marks.
 DECORATION = r"(?:[#*$%&@~^=_+]{2,}.*?){3}|(?:!!.*?){3}"
+MARK = r"[#*$%&@~^=_+]{2,}|!!"
 # Sentences that pages repeat whatever their topic.
 BOILERPLATE = (
     r"(?i)all rights reserved|privacy policy|terms (?:of use|and conditions)|use(?:s)? cookies|cookie policy|enable javascript"
@@ -23,12 +25,19 @@ BOILERPLATE = (
 def line_passes(line: Column) -> Column:
     """Whether a line reads like prose: no menu, decoration or boilerplate, and a sentence's end unless it is short of one.
 
+    Such findings count by their share of the line: a bar or mark spoils ten words and a boilerplate
+    phrase forty, so that one of them doesn't condemn a long paragraph.
     A line without an end mark passes only if it has five different words or more, and either half
     of its words are different or fifteen are.
     """
     words = F.regexp_extract_all(line, F.lit(WORD), F.lit(0))
     plain = bind(words, lambda w: (F.size(F.array_distinct(w)) >= 5) & (2 * F.size(F.array_distinct(w)) >= F.least(F.size(w), F.lit(30))))
-    return ~line.rlike(NAVIGATION) & ~line.rlike(DECORATION) & ~line.rlike(BOILERPLATE) & (line.rlike(SENTENCE_END) | plain)
+
+    def spoilt(rule: str, finding: str, words_each: int) -> Column:
+        return line.rlike(rule) & (words_each * F.regexp_count(line, F.lit(finding)) >= F.regexp_count(line, F.lit(WORD)))
+
+    spoils = spoilt(NAVIGATION, BAR, 10) | spoilt(DECORATION, MARK, 10) | spoilt(BOILERPLATE, BOILERPLATE, 40)
+    return ~spoils & (line.rlike(SENTENCE_END) | plain)
 
 
 def repeated_words(words: Column, window: int = 5) -> Column:

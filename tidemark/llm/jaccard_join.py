@@ -172,7 +172,7 @@ def links_within(sets: list[np.ndarray], like: Likeness, many: int = 256) -> lis
     elements, at, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     usual = np.flatnonzero(2 * count > len(sets)) if len(sets) > many else np.empty(0, np.int64)
     departures = [np.setxor1d(x, usual, assume_unique=True) for x in np.split(at, np.cumsum([len(s) for s in sets])[:-1])]
-    postings: list[list[int]] = [[] for _ in elements]
+    postings: dict[int, list[int]] = {}
     order = sorted((i for i in range(len(sets)) if len(sets[i])), key=lambda i: len(departures[i]))
     # By number of departures and size: one earlier set of each group that still stands alone.
     earlier: dict[int, dict[int, list[int]]] = {}
@@ -188,14 +188,14 @@ def links_within(sets: list[np.ndarray], like: Likeness, many: int = 256) -> lis
                         link(i, j)
                     del others[1:]
         held = departures[i][count[departures[i]] > 1].tolist()
-        lists, least = [x for e in held if (x := postings[e])], max(1, away - most)
+        lists, least = [x for e in held if (x := postings.get(e))], max(1, away - most)
         if len(lists) >= least:
             for other, both in divide_skip(lists, least, lambda x, i=i: find(i) == find(order[x])):
                 j = order[other]
                 if like.alike(size, len(sets[j]), (size + len(sets[j]) - away - len(departures[j])) // 2 + both):
                     link(i, j)
         for e in held:
-            postings[e].append(place)
+            postings.setdefault(e, []).append(place)
         earlier.setdefault(away, {}).setdefault(size, []).append(i)
     return out
 

@@ -1,6 +1,7 @@
 """Folders of many small files are listed and scanned in few tasks."""
 
-from tidemark.session import SMALL_FILE_CONF, expect_small_files
+from tidemark.plans import bronze
+from tidemark.session import SMALL_FILE_CONF, expect_small_files, new_database
 from tidemark.sources.landing import read_lines
 
 
@@ -20,3 +21,19 @@ def test_settings_of_the_session_are_kept(spark):
     assert session.conf.get(key) == "1234567"
     other = next(k for k in SMALL_FILE_CONF if k != key)
     assert session.conf.get(other) == SMALL_FILE_CONF[other]
+
+
+def test_a_load_opens_its_files_once(spark, tmp_path, monkeypatch):
+    """New fields and rows come from lines that are kept while the load runs."""
+    (tmp_path / "a.json").write_text('{"transaction_id": "t1", "tier": "gold"}\n')
+    plans, append = [], bronze.tables.append
+
+    def watched(session, rows, *args, **kwargs):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return append(session, rows, *args, **kwargs)
+
+    monkeypatch.setattr(bronze.tables, "append", watched)
+    table = f"{new_database(spark, 'once')}.bronze"
+    assert bronze.ingest_batch(spark, table, str(tmp_path)) == 1
+    assert "InMemoryTableScan" in plans[0]
+    assert [r["tier"] for r in spark.table(table).collect()] == ["gold"]

@@ -3,6 +3,7 @@
 from tidemark.plans import bronze
 from tidemark.session import SMALL_FILE_CONF, expect_small_files, new_database
 from tidemark.sources.landing import read_lines
+from tidemark.streaming import ingest
 
 
 def test_small_files_share_tasks(spark, tmp_path):
@@ -37,3 +38,14 @@ def test_a_load_opens_its_files_once(spark, tmp_path, monkeypatch):
     assert bronze.ingest_batch(spark, table, str(tmp_path)) == 1
     assert "InMemoryTableScan" in plans[0]
     assert [r["tier"] for r in spark.table(table).collect()] == ["gold"]
+
+
+def test_a_backlog_is_streamed_in_bounded_micro_batches(spark, tmp_path, monkeypatch):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for i in range(5):
+        (landing / f"{i}.json").write_text('{"transaction_id": "t%d"}\n' % i)
+    monkeypatch.setattr(ingest, "MICRO_BATCH_FILES", 2)
+    table = f"{new_database(spark, 'bounded')}.bronze"
+    run = ingest.ingest_stream(spark, table, str(landing), str(tmp_path / "checkpoint"))
+    assert (run.rows, run.files, sorted(run.batches.values())) == (5, 5, [1, 2, 2])

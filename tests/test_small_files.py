@@ -49,3 +49,9 @@ def test_a_backlog_is_streamed_in_bounded_micro_batches(spark, tmp_path, monkeyp
     table = f"{new_database(spark, 'bounded')}.bronze"
     run = ingest.ingest_stream(spark, table, str(landing), str(tmp_path / "checkpoint"))
     assert (run.rows, run.files, sorted(run.batches.values())) == (5, 5, [1, 2, 2])
+
+
+def test_listings_leave_out_block_places(spark):
+    session = spark.newSession()
+    expect_small_files(session)
+    assert session.conf.get("spark.sql.sources.ignoreDataLocality") == "true"

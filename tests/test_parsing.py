@@ -79,3 +79,21 @@ def test_landing_reports_on_odd_tables(spark, data_dir):
     lines = spark.read.parquet(f"{folder}/landing_lines.parquet")
     blank = lines.where(F.col("line").rlike(r"^\s*$")).count()
     assert parsed.count() == lines.count() - blank
+
+
+def test_filters_do_not_parse_lines_again(spark):
+    """Made-up lines: a filter on the error columns works on finished values."""
+    lines = spark.range(3).selectExpr("id AS n", """concat('{"a": ', id, '}') AS line""")
+    parsed = parse_json_objects(lines, [("a", "bigint"), ("b", "string"), ("c", "double")], "line", ["n"])
+    clean = parsed.where("_corrupt_record IS NULL AND _rescued_data IS NULL AND a > 0").drop("_corrupt_record", "_rescued_data")
+    assert clean._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
+    assert sorted(map(tuple, clean.collect())) == [(1, 1, None, None), (2, 2, None, None)]
+
+
+def test_rescued_values_beside_nulls_and_missing_fields(spark):
+    """Made-up lines: only mistyped values and unknown fields with a value are rescued."""
+    texts = ['{"a": 1, "b": null}', '{"a": null, "new": null}', '{"a": "x", "new": {"k": [1]}}', '{"new": 2}', "{}", "[1]"]
+    df = spark.createDataFrame(list(enumerate(texts)), "n int, line string")
+    rows = parse_json_objects(df, [("a", "bigint"), ("b", "string")], "line", ["n"]).orderBy("n").collect()
+    assert [r["_rescued_data"] for r in rows] == [None, None, '{"a":"x","new":{"k":[1]}}', '{"new":2}', None, None]
+    assert [r["_corrupt_record"] for r in rows] == [None, None, None, None, None, "[1]"]

@@ -5,6 +5,7 @@ import uuid
 
 import pytest
 
+from tidemark.operators import change_log
 from tidemark.operators.change_log import changes_table, current_rows, fold_changes, merge_by_appending, read_changes
 from tidemark.operators.upsert import upsert, without_outdated
 
@@ -71,3 +72,24 @@ def test_outdated_rows_do_not_take_part(spark, or_equal, left):
     held = spark.createDataFrame([("a", 2), ("a", 0), ("b", 2), ("c", 2), (None, 5)], "id string, at long")
     got = [r["id"] for r in without_outdated(source, held, KEYS, or_equal, "at").collect()]
     assert sorted(got, key=str) == sorted(left, key=str)
+
+
+def test_a_merge_takes_up_only_rows_of_its_keys(spark, db, monkeypatch):
+    """The other rows are neither shuffled nor compared, also when earlier merges hold some of them."""
+    schema = "id string, v long"
+    spark.createDataFrame([(f"k{i}", 0) for i in range(50)], schema).write.saveAsTable(f"{db}.t")
+    taken, conform = [], change_log.conform
+
+    def watched(df, columns, types):
+        taken.append(df.count())
+        return conform(df, columns, types)
+
+    monkeypatch.setattr(change_log, "conform", watched)
+    merge_by_appending(spark, f"{db}.t", spark.createDataFrame([("k1", 1), ("k2", 1), ("new", 1)], schema), KEYS)
+    assert max(taken) == 3
+    taken.clear()
+    merge_by_appending(spark, f"{db}.t", spark.createDataFrame([("k1", 2)], schema), KEYS)
+    assert max(taken) == 1
+    monkeypatch.undo()
+    now = {r["id"]: r["v"] for r in current_rows(spark, f"{db}.t", KEYS).collect()}
+    assert (len(now), now["k1"], now["k2"], now["k3"], now["new"]) == (51, 2, 1, 0, 1)

@@ -34,14 +34,21 @@ def read_changes(spark: SparkSession, table: str, after: int | None = None) -> D
     return spark.table(changes_table(table)).where(F.col(MERGE_NO) > after)
 
 
-def current_rows(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
-    """The rows of ``table`` after all merges, each with its change hash."""
+def current_rows(spark: SparkSession, table: str, keys: list[str], among: DataFrame | None = None) -> DataFrame:
+    """The rows of ``table`` after all merges, each with its change hash; given ``among``, only rows of its keys.
+
+    Rows of other keys are left out where they are read, before anything is shuffled.
+    """
     base = spark.table(table)
+    if among is not None:
+        base = base.join(among.select(*keys), keys, "left_semi").select(*base.columns)
     if ROW_HASH not in base.columns:
         base = base.withColumn(ROW_HASH, row_hash(base))
     changes = read_changes(spark, table)
     if changes is None:
         return base
+    if among is not None:
+        changes = changes.join(among.select(*keys), keys, "left_semi").select(*changes.columns)
     added = changes.where(F.col(CHANGE) == ADDED)
     keyed = added.where(all_not_null(keys))
     last = Window.partitionBy(*keys).orderBy(F.desc(MERGE_NO))
@@ -73,9 +80,10 @@ def merge_by_appending(spark: SparkSession, table: str, source: DataFrame, keys:
     """
     if ROW_HASH not in source.columns:
         source = source.withColumn(ROW_HASH, row_hash(source))
+    source = tables.written_once(source, "merge-source")  # read several times below
     with tables.writer_lock(changes_table(table)):
         number = _next_merge(spark, table)
-        target = current_rows(spark, table, keys)
+        target = current_rows(spark, table, keys, among=source)
         columns = merged_columns(target.columns, source.columns)
         types = {**dict(source.dtypes), **dict(target.dtypes)}
         new = conform(source.where(all_not_null(keys)), columns, types).select(*keys, F.struct(*columns).alias("_new"))

@@ -1,5 +1,6 @@
 """Folders of many small files are listed and scanned in few tasks."""
 
+from tidemark.functions.jsonfields import infer_field_types
 from tidemark.plans import bronze
 from tidemark.session import SMALL_FILE_CONF, expect_small_files, new_database
 from tidemark.sources.landing import read_lines
@@ -55,3 +56,16 @@ def test_listings_leave_out_block_places(spark):
     session = spark.newSession()
     expect_small_files(session)
     assert session.conf.get("spark.sql.sources.ignoreDataLocality") == "true"
+
+
+def test_a_new_bronze_table_is_listed_in_few_tasks(spark):
+    session = spark.newSession()
+    bronze.create_bronze(session, f"{new_database(session, 'fresh')}.bronze")
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    assert session.conf.get(key) == SMALL_FILE_CONF[key]
+
+
+def test_known_fields_are_not_typed_again(spark):
+    lines = spark.createDataFrame([('{"Amount": 5, "tier": "gold", "age": 3}',), ('{"amount": "x", "age": 2.5}',)], "line string")
+    found = infer_field_types(lines, besides={"amount"}).collect()
+    assert {(r["field"], r["spark_type"], r["rows_present"]) for r in found} == {("tier", "string", 1), ("age", "double", 2)}
